@@ -105,29 +105,46 @@ def calendar_date(text: Column) -> Column:
     return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def violates(value: Column, declared: Column) -> Column:
-    """True when a non-null text does not fit its declared type (texts are not trimmed)."""
-    b = base_type(declared)
+def parsed_type(declared: Column) -> Column:
+    """A struct of the parts of a declared type the checks need: base, length, precision, scale."""
+    return F.struct(base_type(declared).alias("base"), type_length(declared).alias("length"),
+                    decimal_precision(declared).alias("precision"), decimal_scale(declared).alias("scale"))
+
+
+def violates_parsed(value: Column, parsed: Column) -> Column:
+    """True when a non-null text does not fit the type described by ``parsed_type``.
+
+    Integer types need an optionally signed digit run within range; DECIMAL(p,s) plain notation
+    with at most p-s integer and s fraction digits; FLOAT/REAL/DOUBLE a decimal or exponent
+    number; BOOLEAN 1, 0, true or false in any case; DATE a real YYYY-MM-DD; DATETIME/TIMESTAMP a
+    real 'YYYY-MM-DD HH:MM:SS[.fraction]'; CHAR types at most n characters. Texts are not trimmed.
+    """
+    b = parsed["base"]
     int_ok = value.rlike(INTEGER_TEXT)
-    int_check = None
+    expr = None
     for name, spark_type in INTEGER_TYPES.items():
         cond = (b == name, ~(int_ok & value.try_cast(spark_type).isNotNull()))
-        int_check = F.when(*cond) if int_check is None else int_check.when(*cond)
+        expr = F.when(*cond) if expr is None else expr.when(*cond)
     int_digits = F.regexp_extract(value, DECIMAL_TEXT, 1)
     frac_digits = F.regexp_extract(value, DECIMAL_TEXT, 2)
     decimal_ok = (value.rlike(DECIMAL_TEXT) & ((F.length(int_digits) + F.length(frac_digits)) > 0)
-                  & (F.length(int_digits) <= decimal_precision(declared) - decimal_scale(declared))
-                  & (F.length(frac_digits) <= decimal_scale(declared)))
-    return (int_check
+                  & (F.length(int_digits) <= parsed["precision"] - parsed["scale"])
+                  & (F.length(frac_digits) <= parsed["scale"]))
+    return (expr
             .when(b.isin(DECIMAL_TYPES), ~F.coalesce(decimal_ok, F.lit(False)))
             .when(b.isin(list(FLOAT_TYPES)), ~value.rlike(FLOAT_TEXT))
             .when(b == "BOOLEAN", ~F.lower(value).isin("1", "0", "true", "false"))
             .when(b == "DATE", calendar_date(value).isNull())
             .when(b.isin(TIMESTAMP_TYPES), utc_timestamp(value).isNull())
-            .when(b.isin(CHAR_TYPES), F.coalesce(F.char_length(value) > type_length(declared), F.lit(False)))
+            .when(b.isin(CHAR_TYPES), F.coalesce(F.char_length(value) > parsed["length"], F.lit(False)))
             .otherwise(F.lit(False)))
 
 
+def violates(value: Column, declared: Column) -> Column:
+    """True when a non-null text does not fit its declared type text."""
+    return violates_parsed(value, parsed_type(declared))
+
+
 def typed_value(value: Column, spark_type: str) -> Column:
     """Cast validated feed text to a Spark type (timestamps as UTC, binary as UTF-8 bytes)."""
     t = spark_type.lower()

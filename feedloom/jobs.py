@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import tables
 from feedloom.operators import albums, catalog, hierarchy, links, names
+from feedloom.plans import loader, sinks
+from feedloom.plans.loader import LoadRun
+from feedloom.session import new_run_id
 from feedloom.sources.inbox import FeedInbox
 
 
@@ -179,3 +182,67 @@ def feed_typed_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox(spark, data_dir).row_counts()
+
+
+# --- loading ---------------------------------------------------------------------------------
+
+def _run(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> LoadRun:
+    feeds = FeedInbox(files if files is not None else _t(spark, data_dir, "feed_files"),
+                      _t(spark, data_dir, "inbox_settings"))
+    return LoadRun(feeds, tables.load_catalog(spark, data_dir))
+
+
+def feed_apply_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loader.apply_order(inbox(spark, data_dir).inventory()).select("path", "table_name", "seq", "table_seq")
+
+
+def load_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).key_violations
+
+
+def load_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole loader run: write every table's new version, then append the run's ledger rows."""
+    run = _run(spark, data_dir)
+    run_id = new_run_id()
+    for name in run.table_names():
+        sinks.write_version(run.table_after(name), name, run_id)
+    ledger = sinks.write_version(run.ledger(), "load_ledger_run", run_id)
+    sinks.append_rows(ledger, "load_ledger")
+    return ledger
+
+
+def load_inbox_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = loader.restart_listing(_t(spark, data_dir, "feed_files"), _t(spark, data_dir, "load_history"))
+    return _run(spark, data_dir, files).ledger()
+
+
+def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier ledger rows plus the rows of a restarted run; new rows are appended, never rewritten."""
+    history = _t(spark, data_dir, "load_history")
+    new_rows = load_inbox_restart(spark, data_dir)
+    return history.select(*loader.LEDGER_COLUMNS).unionByName(new_rows.select(*loader.LEDGER_COLUMNS))
+
+
+def artist_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).table_after("artist")
+
+
+def genre_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).table_after("genre")
+
+
+def genre_artist_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).table_after("genre_artist")
+
+
+def album_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).table_after("album")
+
+
+def genre_parentage_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hierarchy.genre_parentage(_run(spark, data_dir).table_after("genre"))
+
+
+def artist_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-02-15 00:00:00") -> DataFrame:
+    files = loader.as_of_listing(_t(spark, data_dir, "feed_files"), as_of)
+    return _run(spark, data_dir, files).table_after("artist")

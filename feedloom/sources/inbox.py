@@ -44,6 +44,20 @@ def _normalise_newlines(text):
     return F.regexp_replace(text, "\r\n?", "\n")
 
 
+def _balanced(files: DataFrame) -> DataFrame:
+    """Spread the listing over the cluster when it arrives in fewer splits than there are cores.
+
+    A file is one row, so a listing stored in a single Parquet row group would otherwise frame
+    every file in one task. Hash partitioning by path is deterministic, so a lost task recomputes
+    the same rows. Listings already split wider are left alone (no extra shuffle of content).
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "path")
+
+
 class FeedInbox:
     """Derived views of one inbox listing under its reading rules.
 
@@ -52,7 +66,7 @@ class FeedInbox:
     """
 
     def __init__(self, files: DataFrame, settings: DataFrame):
-        self.files = files
+        self.files = _balanced(files)
         self.settings = settings
 
     # ----------------------------------------------------------------------------------------
@@ -173,7 +187,9 @@ class FeedInbox:
 
     @cached_property
     def valid_headers(self) -> DataFrame:
-        return self.checked_headers.where("valid")
+        """Files whose header has no defect, with ``parsed_types`` (one struct per column)."""
+        return (self.checked_headers.where("valid")
+                .withColumn("parsed_types", F.transform("db_types", T.parsed_type)))
 
     def column_catalog(self) -> DataFrame:
         """One row per column of every valid header with its declared and engine type."""
@@ -212,8 +228,8 @@ class FeedInbox:
         text = F.regexp_replace(_normalise_newlines(F.col("content").cast("string")),
                                 F.concat(F.lit("(?:"), delim, F.lit(")\n?\\z")), F.lit(""))
         exploded = files.select(
-            "path", "table_name", "modification_time", "columns", "primary_keys", "db_types", "export_mode",
-            *DIALECT_COLUMNS[1:],
+            "path", "table_name", "modification_time", "columns", "primary_keys", "db_types", "parsed_types",
+            "export_mode", *DIALECT_COLUMNS[1:],
             F.posexplode(F.split(text, delim, -1)).alias("_pos", "_piece"))
         return (exploded.where(F.col("_pos") >= 4)
                 .withColumn("text", _strip_leading_lf(F.col("_piece")))
@@ -277,22 +293,17 @@ class FeedInbox:
         return self._long("vals")
 
     @cached_property
-    def checked(self) -> DataFrame:
-        """Staged records with ``bad_columns``: indexes of values that do not fit their type."""
-        bad = F.filter(F.transform(F.arrays_zip(F.col("vals").alias("v"), F.col("db_types").alias("t")),
-                                   lambda cell, i: F.when(cell["v"].isNotNull() & T.violates(cell["v"], cell["t"]),
-                                                          i)),
-                       lambda i: i.isNotNull())
-        return self.staged.withColumn("bad_columns", bad)
+    def cells(self) -> DataFrame:
+        """One row per staged value: path, record_no, position (1-based), column_name, value, declared_type."""
+        z = F.arrays_zip(F.col("columns").alias("column_name"), F.col("vals").alias("value"),
+                         F.col("db_types").alias("declared_type"), F.col("parsed_types").alias("parsed_type"))
+        return self.staged.select("path", "record_no", F.posexplode(z).alias("pos", "cell")).select(
+            "path", "record_no", (F.col("pos") + 1).cast("int").alias("position"), "cell.*")
 
     def typed_cast(self) -> DataFrame:
         """One row per staged value that does not fit its declared column type."""
-        bad = self.checked.where(F.size("bad_columns") > 0)
-        return bad.select("path", "record_no", "columns", "vals", "db_types",
-                          F.explode("bad_columns").alias("i")).select(
-            "path", "record_no", F.get(F.col("columns"), F.col("i")).alias("column_name"),
-            F.get(F.col("vals"), F.col("i")).alias("value"),
-            F.get(F.col("db_types"), F.col("i")).alias("declared_type"))
+        return (self.cells.where(F.col("value").isNotNull() & T.violates_parsed(F.col("value"), F.col("parsed_type")))
+                .select("path", "record_no", "column_name", "value", "declared_type"))
 
     def row_counts(self) -> DataFrame:
         """Per valid-header file: framed records, skipped, long, short and staged counts."""
