@@ -52,5 +52,11 @@ def split_pattern_col(delimiter: Column) -> Column:
                   ).otherwise(F.concat(F.lit("\\Q"), delimiter, F.lit("\\E")))
 
 
-# Characters Python's str.isspace() accepts beyond Java's Unicode white space.
+# White space as Python's str.isspace() sees it: Java's Unicode white space plus \x1c-\x1f.
 BLANK_TEXT = r"(?U)^[\s\x1c-\x1f]*$"
+OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+
+
+def strip_space(col: Column) -> Column:
+    """Remove leading and trailing white space (all Unicode white space, not only blanks)."""
+    return F.regexp_replace(col, OUTER_SPACE, "")

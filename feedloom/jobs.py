@@ -6,16 +6,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import tables
-from feedloom.operators import albums, catalog, hierarchy, links, names
-from feedloom.plans import loader, sinks
+from feedloom.operators import albums, approx, catalog, classify, feeds, graph, hierarchy, links, names
+from feedloom.plans import ledger, loader, sinks, snapshots
 from feedloom.plans.loader import LoadRun
 from feedloom.session import new_run_id
 from feedloom.sources.inbox import FeedInbox
 
 
+_LOG = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tables.load(spark, data_dir, name)
 
@@ -246,3 +251,99 @@ def genre_parentage_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-02-15 00:00:00") -> DataFrame:
     files = loader.as_of_listing(_t(spark, data_dir, "feed_files"), as_of)
     return _run(spark, data_dir, files).table_after("artist")
+
+
+def load_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist table replaced by its newest loadable snapshot, written as a new table version."""
+    result = snapshots.full_replace(_run(spark, data_dir), "artist")
+    return sinks.write_version(result, "artist")
+
+
+def merge_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir), "artist", "ignore"), "artist")
+
+
+def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir), "artist", "update"), "artist")
+
+
+def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir), "genre_artist", "update"),
+                               "genre_artist")
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.snapshot_diff(_run(spark, data_dir), "artist")
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad records with their reasons, written to a table kept for inspection."""
+    return sinks.write_version(feeds.quarantine(inbox(spark, data_dir)), "feed_quarantine")
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.schema_drift(inbox(spark, data_dir), tables.load_catalog(spark, data_dir))
+
+
+def feed_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.duplicate_deliveries(inbox(spark, data_dir))
+
+
+def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.column_profile(inbox(spark, data_dir))
+
+
+def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_summary(_t(spark, data_dir, "load_history"))
+
+
+# --- more catalog analytics ------------------------------------------------------------------
+
+def genre_artist_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated link table, written as a new table version."""
+    return sinks.write_version(links.genre_artist_dedup(_t(spark, data_dir, "genre_artist")), "genre_artist_dedup")
+
+
+def artist_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The denormalised artist profile, written as a new table version."""
+    result = albums.artist_profile(_t(spark, data_dir, "artist"), _t(spark, data_dir, "genre_artist"),
+                                   _t(spark, data_dir, "genre"), _t(spark, data_dir, "album"))
+    return sinks.write_version(result, "artist_profile")
+
+
+def artist_primary_genre_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hierarchy.artist_primary_genre_path(_t(spark, data_dir, "artist"), _t(spark, data_dir, "genre_artist"),
+                                               _t(spark, data_dir, "genre"))
+
+
+def genre_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.genre_pair_cooccurrence(_t(spark, data_dir, "genre_artist"))
+
+
+def artist_genre_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.artist_genre_components(_t(spark, data_dir, "genre_artist"))
+
+
+def approx_artist_count_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_artist_count_by_genre(_t(spark, data_dir, "genre"), _t(spark, data_dir, "genre_artist"))
+
+
+def approx_genres_per_artist_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_genres_per_artist_quantiles(_t(spark, data_dir, "artist"),
+                                                     _t(spark, data_dir, "genre_artist"))
+
+
+def sample_genre_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_genre_artist(_t(spark, data_dir, "genre_artist"))
+
+
+def near_duplicate_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.near_duplicate_artist_names(_t(spark, data_dir, "artist"))
+
+
+def placeholder_artist_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted placeholder flags; held-out precision and recall are logged."""
+    predictions, metrics = classify.placeholder_artist_classifier(_t(spark, data_dir, "artist"))
+    report = metrics.first()
+    _LOG.info("placeholder classifier held-out precision=%s recall=%s", report["precision"], report["recall"])
+    return predictions

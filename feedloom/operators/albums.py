@@ -133,7 +133,7 @@ def album_price_by_genre(album: DataFrame, genre_artist: DataFrame) -> DataFrame
                  F.count(F.when(F.col("price") == 0, 1)).alias("free"),
                  F.min("price").alias("min_price"),
                  F.max("price").alias("max_price"),
-                 F.avg("price").cast("double").alias("avg_price")))
+                 F.avg(F.col("price").cast("double")).alias("avg_price")))
 
 
 ALBUM_PRICE_BY_GENRE_SQL = """

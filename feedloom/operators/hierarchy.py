@@ -39,22 +39,37 @@ def genre_chains(genre: DataFrame, max_depth: int = 100) -> DataFrame:
     )
 
 
-def genre_parentage(genre: DataFrame, max_depth: int = 100) -> DataFrame:
-    """Each genre's ancestor count and its path of names up to the root, joined with ' --> '.
-
-    A dangling parent counts as an ancestor but adds no name; roots are kept with 0; genres
-    whose chain has only null names are dropped.
-    """
+def genre_paths(genre: DataFrame, max_depth: int = 100) -> DataFrame:
+    """Unsorted genre_parentage rows: genre_id, genre_name, number_of_parents, parentage."""
     chains = genre_chains(genre, max_depth)
     return (chains.groupBy("genre_id")
             .agg(F.min_by("name", "lvl").alias("genre_name"),
                  F.count("parent_id").alias("number_of_parents"),
                  F.expr("listagg(name, ' --> ') WITHIN GROUP (ORDER BY lvl)").alias("parentage"))
             .where(F.col("parentage").isNotNull())
-            .orderBy(F.col("genre_name").asc_nulls_first())
             .select("genre_id", "genre_name", "number_of_parents", "parentage"))
 
 
+def genre_parentage(genre: DataFrame, max_depth: int = 100) -> DataFrame:
+    """Each genre's ancestor count and its path of names up to the root, joined with ' --> '.
+
+    A dangling parent counts as an ancestor but adds no name; roots are kept with 0; genres
+    whose chain has only null names are dropped. Sorted by genre name, nulls first.
+    """
+    return genre_paths(genre, max_depth).orderBy(F.col("genre_name").asc_nulls_first())
+
+
+def artist_primary_genre_path(artist: DataFrame, genre_artist: DataFrame, genre: DataFrame,
+                              max_depth: int = 100) -> DataFrame:
+    """Each real artist's distinct primary genres with the genre's full path to the root."""
+    pairs = genre_artist.where(F.col("is_primary") == 1).select("artist_id", "genre_id").distinct()
+    real = artist.where(F.col("is_actual_artist") == 1).select("artist_id", F.col("name").alias("artist_name"))
+    names = genre.select("genre_id", F.col("name").alias("genre_name"))
+    paths = genre_paths(genre, max_depth).select("genre_id", "parentage")
+    return (pairs.join(real, "artist_id").join(names, "genre_id").join(paths, "genre_id", "left")
+            .select("artist_id", "genre_id", "artist_name", "genre_name", "parentage"))
+
+
 GENRE_PARENTAGE_SQL = """
 WITH RECURSIVE chain AS (
   SELECT genre_id, name, parent_id, 1 AS lvl FROM genre
@@ -92,7 +107,7 @@ WITH RECURSIVE chain AS (
   FROM chain c JOIN genre g ON g.genre_id = c.parent_id
 )
 SELECT genre_id, arg_max(node_id, lvl) AS root_id, CAST(max(lvl) - 1 AS INTEGER) AS depth,
-       arg_max(parent_id, lvl) IS NULL AS reaches_root
+       arg_max({'p': parent_id}, lvl).p IS NULL AS reaches_root
 FROM chain GROUP BY genre_id
 """
 
@@ -112,7 +127,7 @@ WITH RECURSIVE chain AS (
   SELECT c.genre_id, g.parent_id, c.lvl + 1
   FROM chain c JOIN genre g ON g.genre_id = c.parent_id
 ), roots AS (
-  SELECT genre_id, CAST(max(lvl) - 1 AS INTEGER) AS depth, arg_max(parent_id, lvl) IS NULL AS reaches_root
+  SELECT genre_id, CAST(max(lvl) - 1 AS INTEGER) AS depth, arg_max({'p': parent_id}, lvl).p IS NULL AS reaches_root
   FROM chain GROUP BY genre_id
 )
 SELECT depth, reaches_root, count(*) AS genres, count(g.name) AS named

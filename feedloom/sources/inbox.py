@@ -250,6 +250,7 @@ class FeedInbox:
         cc = F.col("comment_char")
         cut = F.when(F.col("inline_comments"), F.expr("substring_index(text, comment_char, 1)")).otherwise(F.col("text"))
         return (self.framed.where(~F.col("text").startswith(cc))
+                .withColumn("framed_text", F.col("text"))
                 .withColumn("text", cut)
                 .where(~F.col("text").rlike(BLANK_TEXT))
                 .withColumn("fields", self._fields(F.col("text"))))
