@@ -65,14 +65,16 @@ def apply_deltas(base: DataFrame, deltas: DataFrame, keys: list[str], columns: l
     first_seq = F.min(SEQ).over(by_key)
     in_base = F.max(BASE).over(by_key)
     rows = rows.withColumn("_first", (F.col(SEQ) == first_seq) & ~F.col(BASE)).withColumn("_in_base", in_base)
-    out = []
+    resolved = []
     for c in values:
         sets = ~F.col(BASE) & (F.col("_first") | (F.col(UPDATE) & F.col(has(c))))
         last_value = F.max_by(F.col(c), F.when(sets, F.col(SEQ))).over(by_key)
         is_set = F.max(sets).over(by_key)
-        out.append(F.when(is_set, last_value).otherwise(F.col(c)).alias(c))
+        resolved.append(F.when(is_set, last_value).otherwise(F.col(c)).alias(c))
+    # Resolve every column over the whole key group first, then keep base rows and new keys.
+    merged = rows.select(*keys, *resolved, BASE, "_in_base", "_first")
     keep = F.col(BASE) | (~F.col("_in_base") & F.col("_first"))
-    return rows.where(keep).select(*[F.col(c) for c in keys], *out).select(*columns)
+    return merged.where(keep).select(*columns)
 
 
 def key_presence(rows: DataFrame, keys: list[str]) -> DataFrame:
