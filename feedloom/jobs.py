@@ -347,3 +347,29 @@ def placeholder_artist_classifier(spark: SparkSession, data_dir: str) -> DataFra
     report = metrics.first()
     _LOG.info("placeholder classifier held-out precision=%s recall=%s", report["precision"], report["recall"])
     return predictions
+
+
+# Declared types of the artist table in the relational database.
+ARTIST_SQL_TYPES = [("artist_id", "BIGINT"), ("name", "VARCHAR(1000)"), ("is_actual_artist", "INTEGER"),
+                    ("view_url", "VARCHAR(1000)")]
+
+JDBC_URL_CONF = "spark.feedloom.jdbc.url"
+
+
+def load_jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the loaded artist table to a relational database and read it back.
+
+    The database is named by ``spark.feedloom.jdbc.url``; a local session without it uses an
+    embedded in-memory Derby database that only this process sees.
+    """
+    url = spark.conf.get(JDBC_URL_CONF, None)
+    if not url:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {JDBC_URL_CONF} to the target database")
+        url = f"jdbc:derby:memory:feedloom_{new_run_id()};create=true"
+    artist = _run(spark, data_dir).table_after("artist")
+    sinks.write_jdbc(artist, url, "artist", ARTIST_SQL_TYPES, ["artist_id"])
+    back = sinks.read_jdbc(spark, url, "ARTIST")
+    return back.select(*[back[c.upper()].cast(t).alias(c) for c, t in
+                         [("artist_id", "bigint"), ("name", "string"), ("is_actual_artist", "int"),
+                          ("view_url", "string")]])

@@ -66,6 +66,10 @@ class LoadRun:
     tables: dict[str, DataFrame]
     keys: dict[str, list[str]] = field(default_factory=lambda: dict(fl_tables.CATALOG_KEYS))
 
+    def __post_init__(self):
+        # Every check, merge and count below reads the framed records; frame the inbox once.
+        self.inbox.materialize()
+
     # ------------------------------------------------------------------------------------------
     # Per-file checks
     # ------------------------------------------------------------------------------------------
@@ -116,10 +120,12 @@ class LoadRun:
             F.when(~F.col("is_full") & ~exists, F.lit("missing_table")),
             F.when(~F.col("is_full") & unknown, F.lit("unknown_column")))
         segment = F.coalesce(F.last(F.when(F.col("full_ok"), F.col("seq")), ignorenulls=True).over(upto), F.lit(0))
+        # One small row per file, used by every table and ledger step: computed once.
         return (files.withColumn("reason", reason)
                 .withColumn("status", F.when(F.col("reason").isNull(), "finished").otherwise("failed"))
                 .withColumn("segment", segment.cast("bigint"))
-                .withColumn("staged", F.coalesce(F.col("staged"), F.lit(0)).cast("bigint")))
+                .withColumn("staged", F.coalesce(F.col("staged"), F.lit(0)).cast("bigint"))
+                .checkpoint())
 
     @cached_property
     def finished(self) -> DataFrame:

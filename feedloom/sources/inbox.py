@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom import session as fl_session
 from feedloom.functions import types as T
 from feedloom.functions.text import BLANK_TEXT, split_pattern_col
 
@@ -115,7 +116,7 @@ class FeedInbox:
         """Up to four header lines per readable file (``lines``), framed like records.
 
         The split runs inside a generator so Catalyst cannot inline it into every later use of
-        the lines (each file's head is split exactly once). ``content`` is kept for framing.
+        the lines (each file's head is split exactly once).
         """
         delim = split_pattern_col(F.col("record_delimiter"))
         head = F.substring("content", 1, HEADER_PROBE_BYTES).cast("string")
@@ -127,7 +128,7 @@ class FeedInbox:
         # A final empty piece is not a line; with at most four pieces the last one is final.
         lines = F.when((F.size(p) <= 4) & (F.element_at(p, -1) == ""),
                        F.slice(p, 1, F.size(p) - 1)).otherwise(F.slice(p, 1, 4))
-        return split.select("path", "table_name", "modification_time", "length", "content",
+        return split.select("path", "table_name", "modification_time", "length",
                             *DIALECT_COLUMNS[1:], lines.alias("lines"))
 
     @staticmethod
@@ -214,27 +215,46 @@ class FeedInbox:
     # Records
     # ----------------------------------------------------------------------------------------
     @cached_property
-    def framed(self) -> DataFrame:
-        """Every data record of each valid-header file, with the file's header and rules.
+    def records(self) -> DataFrame:
+        """Every data record of each valid-header file: ``path``, ``record_no``, ``text``.
 
         Content is decoded, newlines normalised, split at the literal record delimiter and
         exploded with positions; one leading LF is dropped from each piece and a final empty
-        piece is not a record. ``record_no`` is the piece's 1-based position in the file.
+        piece is not a record. ``record_no`` is the piece's 1-based position in the file. The
+        per-file header facts are kept apart (``valid_headers``) so records stay narrow.
         """
-        files = self.valid_headers
+        files = self.listed.select("path", "content").join(
+            self.valid_headers.select("path", "record_delimiter"), "path")
         delim = split_pattern_col(F.col("record_delimiter"))
         # Dropping a trailing delimiter (and the LF after it) before the split is the same as
         # dropping a final empty piece, and needs no piece count next to the generator.
         text = F.regexp_replace(_normalise_newlines(F.col("content").cast("string")),
                                 F.concat(F.lit("(?:"), delim, F.lit(")\n?\\z")), F.lit(""))
-        exploded = files.select(
-            "path", "table_name", "modification_time", "columns", "primary_keys", "db_types", "parsed_types",
-            "export_mode", *DIALECT_COLUMNS[1:],
-            F.posexplode(F.split(text, delim, -1)).alias("_pos", "_piece"))
+        exploded = files.select("path", F.posexplode(F.split(text, delim, -1)).alias("_pos", "_piece"))
         return (exploded.where(F.col("_pos") >= 4)
-                .withColumn("text", _strip_leading_lf(F.col("_piece")))
-                .withColumn("record_no", (F.col("_pos") + 1).cast("bigint"))
-                .drop("_pos", "_piece"))
+                .select("path", (F.col("_pos") + 1).cast("bigint").alias("record_no"),
+                        _strip_leading_lf(F.col("_piece")).alias("text")))
+
+    def materialize(self) -> "FeedInbox":
+        """Write the framed records and header facts once to the shared checkpoint folder.
+
+        Jobs that read the inbox many times (the loader) then scan the compact records instead
+        of decoding and splitting every file again; lineage is cut, so a lost executor re-reads
+        checkpoint files rather than re-framing content. Call before using derived views.
+        """
+        fl_session.checkpoint_dir(self.files.sparkSession)
+        self.__dict__["checked_headers"] = self.checked_headers.checkpoint()
+        self.__dict__.pop("valid_headers", None)
+        self.__dict__["records"] = self.records.checkpoint()
+        return self
+
+    @cached_property
+    def framed(self) -> DataFrame:
+        """Framed records with their file's header facts and reading rules attached."""
+        info = self.valid_headers.select(
+            "path", "table_name", "modification_time", "columns", "primary_keys", "db_types", "parsed_types",
+            "export_mode", *DIALECT_COLUMNS[1:])
+        return self.records.join(info, "path")
 
     @staticmethod
     def _fields(text):
