@@ -16,6 +16,7 @@ from feedloom.plans import ledger, loader, sinks, snapshots
 from feedloom.plans.loader import LoadRun
 from feedloom.session import new_run_id
 from feedloom.sources.inbox import FeedInbox
+from feedloom.streaming import arrivals, loader_stream
 
 
 _LOG = logging.getLogger(__name__)
@@ -373,3 +374,16 @@ def load_jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*[back[c.upper()].cast(t).alias(c) for c, t in
                          [("artist_id", "bigint"), ("name", "string"), ("is_actual_artist", "int"),
                           ("view_url", "string")]])
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def feed_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.run_arrival_windows(spark, f"{data_dir.rstrip('/')}/feed_files.parquet")
+
+
+def load_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = loader_stream.stream_listing(spark, f"{data_dir.rstrip('/')}/feed_files.parquet")
+    runner = loader_stream.StreamingLoader(spark, _t(spark, data_dir, "inbox_settings"),
+                                           tables.load_catalog(spark, data_dir))
+    return runner.run(stream)
