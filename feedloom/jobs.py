@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom import tables
 from feedloom.operators import albums, approx, catalog, classify, feeds, graph, hierarchy, links, names
@@ -192,10 +193,13 @@ def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- loading ---------------------------------------------------------------------------------
 
-def _run(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> LoadRun:
-    feeds = FeedInbox(files if files is not None else _t(spark, data_dir, "feed_files"),
-                      _t(spark, data_dir, "inbox_settings"))
-    return LoadRun(feeds, tables.load_catalog(spark, data_dir))
+def _run(spark: SparkSession, data_dir: str, files: DataFrame | None = None, only: str | None = None) -> LoadRun:
+    """A loader run over the stored inbox. With ``only``, just that table's files are read:
+    files of other tables never change it, so the others need not be framed or checked."""
+    listing = files if files is not None else _t(spark, data_dir, "feed_files")
+    if only is not None:
+        listing = listing.where(F.regexp_extract("path", r"[^/]*$", 0) == only)
+    return LoadRun(FeedInbox(listing, _t(spark, data_dir, "inbox_settings")), tables.load_catalog(spark, data_dir))
 
 
 def feed_apply_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,51 +234,51 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).table_after("artist")
+    return _run(spark, data_dir, only="artist").table_after("artist")
 
 
 def genre_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).table_after("genre")
+    return _run(spark, data_dir, only="genre").table_after("genre")
 
 
 def genre_artist_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).table_after("genre_artist")
+    return _run(spark, data_dir, only="genre_artist").table_after("genre_artist")
 
 
 def album_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).table_after("album")
+    return _run(spark, data_dir, only="album").table_after("album")
 
 
 def genre_parentage_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hierarchy.genre_parentage(_run(spark, data_dir).table_after("genre"))
+    return hierarchy.genre_parentage(_run(spark, data_dir, only="genre").table_after("genre"))
 
 
 def artist_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-02-15 00:00:00") -> DataFrame:
     files = loader.as_of_listing(_t(spark, data_dir, "feed_files"), as_of)
-    return _run(spark, data_dir, files).table_after("artist")
+    return _run(spark, data_dir, files, only="artist").table_after("artist")
 
 
 def load_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist table replaced by its newest loadable snapshot, written as a new table version."""
-    result = snapshots.full_replace(_run(spark, data_dir), "artist")
+    result = snapshots.full_replace(_run(spark, data_dir, only="artist"), "artist")
     return sinks.write_version(result, "artist")
 
 
 def merge_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir), "artist", "ignore"), "artist")
+    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir, only="artist"), "artist", "ignore"), "artist")
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir), "artist", "update"), "artist")
+    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir, only="artist"), "artist", "update"), "artist")
 
 
 def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir), "genre_artist", "update"),
+    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir, only="genre_artist"), "genre_artist", "update"),
                                "genre_artist")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.snapshot_diff(_run(spark, data_dir), "artist")
+    return snapshots.snapshot_diff(_run(spark, data_dir, only="artist"), "artist")
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +372,7 @@ def load_jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {JDBC_URL_CONF} to the target database")
         url = f"jdbc:derby:memory:feedloom_{new_run_id()};create=true"
-    artist = _run(spark, data_dir).table_after("artist")
+    artist = _run(spark, data_dir, only="artist").table_after("artist")
     sinks.write_jdbc(artist, url, "artist", ARTIST_SQL_TYPES, ["artist_id"])
     back = sinks.read_jdbc(spark, url, "ARTIST")
     return back.select(*[back[c.upper()].cast(t).alias(c) for c, t in
