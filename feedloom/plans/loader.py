@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from feedloom import session as fl_session
 from feedloom import tables as fl_tables
 from feedloom.functions import types as T
 from feedloom.operators import keys as K
@@ -77,11 +78,12 @@ class LoadRun:
     def key_violations(self) -> DataFrame:
         """Null or repeated keys among staged records of valid-header files without cast violations."""
         clean = self.inbox.staged.join(self.cast_failures, "path", "left_anti")
-        return K.key_violations(clean)
+        return fl_session.stash(K.key_violations(clean), "key_violations")
 
     @cached_property
     def cast_failures(self) -> DataFrame:
-        return self.inbox.typed_cast().select("path").distinct()
+        """Files with at least one value that does not fit its type (a short list, written once)."""
+        return fl_session.stash(self.inbox.typed_cast().select("path").distinct(), "cast_failures")
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -121,11 +123,11 @@ class LoadRun:
             F.when(~F.col("is_full") & unknown, F.lit("unknown_column")))
         segment = F.coalesce(F.last(F.when(F.col("full_ok"), F.col("seq")), ignorenulls=True).over(upto), F.lit(0))
         # One small row per file, used by every table and ledger step: computed once.
-        return (files.withColumn("reason", reason)
-                .withColumn("status", F.when(F.col("reason").isNull(), "finished").otherwise("failed"))
-                .withColumn("segment", segment.cast("bigint"))
-                .withColumn("staged", F.coalesce(F.col("staged"), F.lit(0)).cast("bigint"))
-                .checkpoint())
+        return fl_session.stash(
+            files.withColumn("reason", reason)
+            .withColumn("status", F.when(F.col("reason").isNull(), "finished").otherwise("failed"))
+            .withColumn("segment", segment.cast("bigint"))
+            .withColumn("staged", F.coalesce(F.col("staged"), F.lit(0)).cast("bigint")), "outcomes")
 
     @cached_property
     def finished(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Timestamps in feeds and tables are UTC; AQE re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions.
@@ -69,3 +69,16 @@ def warehouse_dir(spark: SparkSession) -> str:
 def new_run_id() -> str:
     """A unique id for one job run; each run writes into its own folders."""
     return uuid.uuid4().hex[:16]
+
+
+def stash(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and return it read back.
+
+    Like ``checkpoint()`` this cuts lineage (a lost executor re-reads files instead of
+    recomputing), and the files keep size statistics, so the planner can still broadcast a small
+    result instead of shuffling the other side of a join.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/stash/{name}-{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -236,16 +236,15 @@ class FeedInbox:
                         _strip_leading_lf(F.col("_piece")).alias("text")))
 
     def materialize(self) -> "FeedInbox":
-        """Write the framed records and header facts once to the shared checkpoint folder.
+        """Write the framed records and header facts once, as Parquet in the checkpoint folder.
 
         Jobs that read the inbox many times (the loader) then scan the compact records instead
         of decoding and splitting every file again; lineage is cut, so a lost executor re-reads
         checkpoint files rather than re-framing content. Call before using derived views.
         """
-        fl_session.checkpoint_dir(self.files.sparkSession)
-        self.__dict__["checked_headers"] = self.checked_headers.checkpoint()
+        self.__dict__["checked_headers"] = fl_session.stash(self.checked_headers, "headers")
         self.__dict__.pop("valid_headers", None)
-        self.__dict__["records"] = self.records.checkpoint()
+        self.__dict__["records"] = fl_session.stash(self.records, "records")
         return self
 
     @cached_property
