@@ -391,3 +391,25 @@ def load_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     runner = loader_stream.StreamingLoader(spark, _t(spark, data_dir, "inbox_settings"),
                                            tables.load_catalog(spark, data_dir))
     return runner.run(stream)
+
+
+# Reading rules of the original loader: one dialect for every file, a '#' anywhere starts a
+# comment, the CSV reader's default null words, and deltas that only insert new keys.
+LEGACY_NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                      "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
+def load_inbox_legacy_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loader with the original tool's quirks: fixed reading rules for every file, value type
+    inference per file column, insert-only deltas, and FULL files that replace their table even
+    when they then fail on keys or for having no records. Returns the run's ledger."""
+    rules = spark.createDataFrame(
+        [("/", "\x01", "\x02", "#", LEGACY_NULL_TOKENS, True, "ignore")],
+        "inbox string, field_delimiter string, record_delimiter string, comment_char string, "
+        "null_tokens array<string>, inline_comments boolean, on_match string")
+    feeds_in = FeedInbox(_t(spark, data_dir, "feed_files"), rules, infer_values=True)
+    run = LoadRun(feeds_in, tables.load_catalog(spark, data_dir), legacy=True)
+    run_id = new_run_id()
+    for name in run.table_names():
+        sinks.write_version(run.table_after(name), "legacy_" + name, run_id)
+    return run.ledger()

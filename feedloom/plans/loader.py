@@ -66,6 +66,9 @@ class LoadRun:
     inbox: FeedInbox
     tables: dict[str, DataFrame]
     keys: dict[str, list[str]] = field(default_factory=lambda: dict(fl_tables.CATALOG_KEYS))
+    # Reproduce the original loader's partial failures: a FULL file that fails on its keys or
+    # for having no records has already replaced its table when it fails.
+    legacy: bool = False
 
     def __post_init__(self):
         # Every check, merge and count below reads the framed records; frame the inbox once.
@@ -108,7 +111,9 @@ class LoadRun:
                .when(F.coalesce(F.col("staged"), F.lit(0)) == 0, F.lit("no_records")))
         files = (files.withColumn("pre_reason", pre)
                  .withColumn("is_full", F.coalesce(F.col("export_mode") == "FULL", F.lit(False)))
-                 .withColumn("full_ok", F.col("is_full") & F.col("pre_reason").isNull()))
+                 .withColumn("full_ok", F.col("is_full") & (
+                     F.col("pre_reason").isNull()
+                     | (F.lit(self.legacy) & F.col("pre_reason").isin("key_violation", "no_records")))))
         by_table = Window.partitionBy("table_name").orderBy("seq")
         before = by_table.rowsBetween(Window.unboundedPreceding, -1)
         upto = by_table.rowsBetween(Window.unboundedPreceding, 0)
@@ -132,7 +137,7 @@ class LoadRun:
     @cached_property
     def finished(self) -> DataFrame:
         """Finished files with what merging needs: seq, segment, FULL flag and merge mode."""
-        return (self.outcomes.where(F.col("status") == "finished")
+        return (self.outcomes.where((F.col("status") == "finished") | F.col("full_ok"))
                 .select("path", "table_name", "seq", "segment", "is_full",
                         (F.col("on_match") == "update").alias(M.UPDATE)))
 
@@ -142,8 +147,7 @@ class LoadRun:
     @cached_property
     def snapshots(self) -> dict[str, dict]:
         """Header of the last finished FULL file per table (small metadata, read on the driver)."""
-        last = (self.outcomes.where(F.col("status") == "finished")
-                .where("is_full")
+        last = (self.outcomes.where("full_ok")
                 .groupBy("table_name")
                 .agg(F.max_by(F.struct("seq", "columns", "db_types", "primary_keys"), "seq").alias("h")))
         rows = last.select("table_name", F.col("h.seq").alias("seq"), F.col("h.columns").alias("columns"),

@@ -66,9 +66,10 @@ class FeedInbox:
     ``DIALECT_COLUMNS``. Properties are cached per instance as DataFrame objects (plans, not data).
     """
 
-    def __init__(self, files: DataFrame, settings: DataFrame):
+    def __init__(self, files: DataFrame, settings: DataFrame, infer_values: bool = False):
         self.files = _balanced(files)
         self.settings = settings
+        self.infer_values = infer_values
 
     # ----------------------------------------------------------------------------------------
     # Listing
@@ -296,7 +297,38 @@ class FeedInbox:
         turned into null. This is the record form the loader types and merges."""
         vals = F.transform(F.col("columns"), lambda _c, i: F.get(F.col("fields"), i))
         nulled = F.transform(vals, lambda v: F.when(~F.array_contains(F.col("null_tokens"), v), v))
-        return self.kept.withColumn("raw_vals", vals).withColumn("vals", nulled)
+        staged = self.kept.withColumn("raw_vals", vals).withColumn("vals", nulled)
+        return self._inferred(staged) if self.infer_values else staged
+
+    @staticmethod
+    def _inferred(staged: DataFrame) -> DataFrame:
+        """Re-write values the way a type-inferring CSV reader would see them, per file column.
+
+        A column whose non-null values are all integers is read as integers (``007`` becomes
+        ``7``); with a null among them it is read as floating point, so integers beyond 2^53
+        are rounded. A column of decimal or exponent numbers is read as doubles. The kind of
+        each (file, column) is one small aggregate joined back by path.
+        """
+        cells = staged.select("path", F.posexplode("vals").alias("i", "v"))
+        kinds = (cells.groupBy("path", "i")
+                 .agg(F.min(F.col("v").rlike(T.INTEGER_TEXT)).alias("all_int"),
+                      F.min(F.col("v").rlike(T.FLOAT_TEXT)).alias("all_float"),
+                      F.max(F.col("v").isNull()).alias("has_null"))
+                 .groupBy("path")
+                 .agg(F.array_sort(F.collect_list(F.struct("i", "all_int", "all_float", "has_null"))).alias("kinds")))
+
+        def reread(v, i):
+            k = F.get(F.col("kinds"), i)
+            as_int = v.try_cast("decimal(38,0)")
+            return (F.when(v.isNull(), v)
+                    .when(F.coalesce(k["all_int"], F.lit(False)) & ~k["has_null"], as_int.cast("string"))
+                    .when(F.coalesce(k["all_int"], F.lit(False)),
+                          v.try_cast("double").cast("decimal(38,0)").cast("string"))
+                    .when(F.coalesce(k["all_float"], F.lit(False)), v.try_cast("double").cast("string"))
+                    .otherwise(v))
+
+        return (staged.join(kinds, "path", "left")
+                .withColumn("vals", F.transform("vals", reread)).drop("kinds"))
 
     def _long(self, values: str) -> DataFrame:
         z = F.arrays_zip(F.col("columns").alias("column_name"), F.col(values).alias("value"))

@@ -94,3 +94,20 @@ def test_composite_key_merge_keeps_repeated_rows(spark):
     base = spark.createDataFrame([(1, 2, 0), (1, 2, 0), (2, 2, 1)], "g bigint, a bigint, p int")
     run = LoadRun(FeedInbox(listing, feeds.settings(spark)), {"link": base}, {"link": ["g", "a"]})
     assert sorted(tuple(r) for r in run.table_after("link").collect()) == [(1, 2, 1), (1, 2, 1), (1, 3, 0), (2, 2, 1)]
+
+
+def test_legacy_full_side_effect_and_value_inference(spark):
+    rules = spark.createDataFrame([("/", "\x01", "\x02", "#", ["", "NA"], True, "ignore")],
+                                  "inbox string, field_delimiter string, record_delimiter string, comment_char string, "
+                                  "null_tokens array<string>, inline_comments boolean, on_match string")
+    files = [("/inbox/ready/2026-01-10/d0/item", file("FULL", ["3\x01c", "3\x01d"])),
+             ("/inbox/ready/2026-01-10/d1/item", file("INCREMENTAL", ["4\x01007", "5\x01010"])),
+             ("/inbox/ready/2026-01-10/d2/item", file("INCREMENTAL", ["4\x01x"]))]
+    listing = feeds.listing(spark, files)
+    table = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    run = LoadRun(FeedInbox(listing, rules, infer_values=True), {"item": table}, {"item": ["id"]}, legacy=True)
+    assert [r[:2] for r in ledger_rows(run)] == [("failed", "key_violation"), ("finished", None),
+                                                ("finished", None)]
+    # The failed snapshot still replaced the table; the all-digit column lost its leading zeros;
+    # the last delta only inserts, so key 4 keeps its first value.
+    assert table_rows(run) == [(3, "c"), (3, "d"), (4, "7"), (5, "10")]
