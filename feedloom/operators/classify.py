@@ -2,8 +2,9 @@
 
 Spark ML pipeline: word tokens and character 3-grams of the lower-cased name are hashed into a
 sparse vector and a logistic regression is trained on labelled rows outside a held-out fifth
-(``artist_id % 5 == 0``). Training is distributed (L-BFGS over partitions); classes are
-re-weighted because placeholders are rare.
+(``artist_id % 5 == 0``). Training is distributed (L-BFGS over partitions). ``balance``
+up-weights the rare class by the class ratio to that power; it is 0 by default because the
+placeholder words are strong evidence and re-weighting pushes ordinary names over the threshold.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ def _features(num_features: int) -> list:
             VectorAssembler(inputCols=["f_words", "f_grams"], outputCol="features")]
 
 
-def placeholder_artist_classifier(artist: DataFrame, num_features: int = 1 << 16,
-                                  holdout_mod: int = 5) -> tuple[DataFrame, DataFrame]:
+def placeholder_artist_classifier(artist: DataFrame, num_features: int = 1 << 14,
+                                  holdout_mod: int = 5, balance: float = 0.0,
+                                  reg: float = 0.01) -> tuple[DataFrame, DataFrame]:
     """Returns (predictions, held-out metrics).
 
     predictions: artist_id, p_actual (probability of a real artist), predicted_actual.
@@ -41,9 +43,9 @@ def placeholder_artist_classifier(artist: DataFrame, num_features: int = 1 << 16
     total = sum(counts.values())
     weight = F.lit(1.0)
     for label, n in counts.items():
-        weight = F.when(F.col("label") == label, F.lit(total / (len(counts) * n))).otherwise(weight)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100,
-                            regParam=0.001)
+        weight = F.when(F.col("label") == label, F.lit((total / (len(counts) * n)) ** balance)).otherwise(weight)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=30,
+                            regParam=reg)
     model = Pipeline(stages=_features(num_features) + [lr]).fit(train.withColumn("weight", weight))
     scored = model.transform(data).withColumn("p_actual", F.get(vector_to_array("probability"), 1))
     predictions = scored.select("artist_id", F.col("p_actual").cast("double"),
