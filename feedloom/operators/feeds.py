@@ -77,6 +77,19 @@ def duplicate_deliveries(inbox: FeedInbox) -> DataFrame:
             .select("path", "original_path", "copies"))
 
 
+DUPLICATE_DELIVERIES_SQL = """
+WITH inv AS (
+  SELECT path, modification_time, content FROM feed_files
+  WHERE NOT starts_with(regexp_extract(path, '[^/]*$', 0), '.')
+    AND NOT starts_with(regexp_extract(path, '[^/]*$', 0), '_'))
+SELECT path,
+       first_value(path) OVER (PARTITION BY content ORDER BY modification_time, path
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS original_path,
+       count(*) OVER (PARTITION BY content) AS copies
+FROM inv QUALIFY copies > 1
+"""
+
+
 def column_profile(inbox: FeedInbox) -> DataFrame:
     """Per (table, column) over all valid-header files: cells, nulls, longest value, distinct texts
     and the number of distinct declared types."""

@@ -47,6 +47,18 @@ def apply_order(inventory: DataFrame) -> DataFrame:
                         .cast("bigint")))
 
 
+APPLY_ORDER_SQL = """
+WITH inv AS (
+  SELECT path, regexp_extract(path, '[^/]*$', 0) AS table_name, modification_time FROM feed_files
+  WHERE NOT starts_with(regexp_extract(path, '[^/]*$', 0), '.')
+    AND NOT starts_with(regexp_extract(path, '[^/]*$', 0), '_'))
+SELECT path, table_name,
+       row_number() OVER (ORDER BY modification_time, path) AS seq,
+       row_number() OVER (PARTITION BY table_name ORDER BY modification_time, path) AS table_seq
+FROM inv
+"""
+
+
 def _schema_literal(tables: dict[str, DataFrame]) -> Column:
     """Map from table name to its column names, for the given tables."""
     pairs = []

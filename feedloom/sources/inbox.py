@@ -45,6 +45,25 @@ def _normalise_newlines(text):
     return F.regexp_replace(text, "\r\n?", "\n")
 
 
+INVENTORY_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$', 0) AS table_name, length, modification_time
+FROM feed_files
+WHERE NOT starts_with(regexp_extract(path, '[^/]*$', 0), '.')
+  AND NOT starts_with(regexp_extract(path, '[^/]*$', 0), '_')
+"""
+
+DIALECT_RESOLUTION_SQL = """
+WITH inv AS (
+  SELECT path FROM feed_files
+  WHERE NOT starts_with(regexp_extract(path, '[^/]*$', 0), '.')
+    AND NOT starts_with(regexp_extract(path, '[^/]*$', 0), '_'))
+SELECT i.path, s.inbox, s.field_delimiter, s.record_delimiter, s.comment_char, s.null_tokens,
+       s.inline_comments, s.on_match
+FROM inv i JOIN inbox_settings s ON starts_with(i.path, s.inbox)
+QUALIFY row_number() OVER (PARTITION BY i.path ORDER BY length(s.inbox) DESC) = 1
+"""
+
+
 def _balanced(files: DataFrame) -> DataFrame:
     """Spread the listing over the cluster when it arrives in fewer splits than there are cores.
 
