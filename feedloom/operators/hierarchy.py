@@ -70,6 +70,22 @@ def artist_primary_genre_path(artist: DataFrame, genre_artist: DataFrame, genre:
             .select("artist_id", "genre_id", "artist_name", "genre_name", "parentage"))
 
 
+ARTIST_PRIMARY_GENRE_PATH_SQL = """
+WITH RECURSIVE chain AS (
+  SELECT genre_id, name, parent_id, 1 AS lvl FROM genre
+  UNION ALL
+  SELECT c.genre_id, g.name, g.parent_id, c.lvl + 1
+  FROM chain c JOIN genre g ON g.genre_id = c.parent_id
+), paths AS (
+  SELECT genre_id, string_agg(name, ' --> ' ORDER BY lvl) AS parentage FROM chain GROUP BY genre_id
+), pairs AS (SELECT DISTINCT artist_id, genre_id FROM genre_artist WHERE is_primary = 1)
+SELECT p.artist_id, p.genre_id, a.name AS artist_name, g.name AS genre_name, pa.parentage
+FROM pairs p JOIN artist a ON a.artist_id = p.artist_id AND a.is_actual_artist = 1
+JOIN genre g ON g.genre_id = p.genre_id
+LEFT JOIN paths pa ON pa.genre_id = p.genre_id
+"""
+
+
 GENRE_PARENTAGE_SQL = """
 WITH RECURSIVE chain AS (
   SELECT genre_id, name, parent_id, 1 AS lvl FROM genre
