@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import tables
-from feedloom.operators import albums, approx, catalog, classify, feeds, graph, hierarchy, links, names
+from feedloom.operators import albums, approx, catalog, classify, feeds, graph, hierarchy, keys, links, names
 from feedloom.plans import ledger, loader, sinks, snapshots
 from feedloom.plans.loader import LoadRun
 from feedloom.session import new_run_id
@@ -207,7 +207,10 @@ def feed_apply_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).key_violations
+    """Null or repeated typed keys per file, among files without cast violations."""
+    feeds_in = inbox(spark, data_dir)
+    bad_cast = feeds_in.typed_cast().select("path").distinct()
+    return keys.key_violations(feeds_in.staged.join(bad_cast, "path", "left_anti"))
 
 
 def load_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
