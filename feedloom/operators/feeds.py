@@ -28,10 +28,13 @@ def quarantine(inbox: FeedInbox) -> DataFrame:
                                        F.exists("key_vals", lambda v: v.isNull()).alias("has_null"))
     null_rows = (keyed.where("has_null")
                  .select("path", "record_no", F.lit("null_key").alias("reason"), F.col("framed_text").alias("text")))
-    per_key = Window.partitionBy("path", "key_canon")
-    dup_rows = (keyed.where(~F.col("has_null"))
-                .withColumn("n", F.count(F.lit(1)).over(per_key))
-                .where(F.col("n") > 1)
+    # Repeated keys are found by a partially aggregated count (one row per key after the map-side
+    # combine), then matched back with a semi join, so a key repeated across most of a file never
+    # has all of its records sorted and buffered in one window partition.
+    non_null = keyed.where(~F.col("has_null"))
+    repeated = (non_null.groupBy("path", "key_canon").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("path", "key_canon"))
+    dup_rows = (non_null.join(repeated, ["path", "key_canon"], "left_semi")
                 .select("path", "record_no", F.lit("duplicate_key").alias("reason"), F.col("framed_text").alias("text")))
     return long_rows.unionByName(cast_rows).unionByName(null_rows).unionByName(dup_rows)
 

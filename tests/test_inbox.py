@@ -144,3 +144,12 @@ def test_dialect_longest_prefix(spark):
     got = {r["path"]: r["inbox"] for r in inbox_of(spark, files).dialects().collect()}
     assert got == {"/inbox/ready/pipe/2026-01-10/a/item": "/inbox/ready/pipe/",
                    "/inbox/ready/2026-01-10/a/item": "/inbox/ready/"}
+
+
+def test_quarantine_repeated_and_null_keys(spark):
+    from feedloom.operators import feeds as feed_reports
+    # Ids 7 and 007 are the same typed key; a key repeated three times and one null key.
+    body = ["7\x01a\x011", "007\x01b\x012", "7\x01c\x013", "8\x01d\x014", "\x01e\x015", "9\x01f\x016"]
+    files = [("/inbox/ready/2026-01-10/a/item", feeds.feed(HEADER + body))]
+    reasons = {(r["record_no"], r["reason"]) for r in feed_reports.quarantine(inbox_of(spark, files)).collect()}
+    assert reasons == {(5, "duplicate_key"), (6, "duplicate_key"), (7, "duplicate_key"), (9, "null_key")}
