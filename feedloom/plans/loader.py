@@ -35,16 +35,39 @@ LEDGER_COLUMNS = ["path", "length", "modification_time", "table_name", "export_m
                   "staged", "inserted", "matched", "processed_at"]
 
 
-def apply_order(inventory: DataFrame) -> DataFrame:
-    """``seq``: rank of each listed file by modification_time then path; ``table_seq`` within its table.
-
-    The ranking window sees one small metadata row per file (never content).
+def ranked(df: DataFrame, order: list[Column], name: str, by: list[str] | None = None) -> DataFrame:
+    """``df`` with ``name``: the 1-based position of each row in ``order`` (within ``by`` groups).
+
+    A window without a partition would move every row into one task. Instead rows are
+    range-sorted across tasks and written once to the checkpoint folder with their sort
+    partition and position in it; each partition's row count (one row per sort partition, so at
+    most the shuffle partition count, and safe to broadcast) gives its starting offset. Within
+    ``by`` groups, a row's rank is its global position minus its group's first position.
     """
+    by = by or []
+    sorted_rows = fl_session.stash(
+        df.orderBy(*[F.col(c) for c in by], *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)),
+        f"rank-{name}")
+    sizes = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    pos = sorted_rows.join(F.broadcast(offsets), "_part").withColumn("_global", F.col("_offset") + F.col("_pos") + 1)
+    if by:
+        first = pos.groupBy(*by).agg(F.min("_global").alias("_first"))
+        pos = pos.join(first, by).withColumn("_global", F.col("_global") - F.col("_first") + 1)
+    return pos.withColumn(name, F.col("_global").cast("bigint")).drop("_part", "_pos", "_offset", "_global", "_first")
+
+
+def file_sequence(inventory: DataFrame) -> DataFrame:
+    """``seq``: rank of each listed file by modification_time then path (one metadata row per file)."""
     order = [F.col("modification_time").asc(), F.col("path").asc()]
-    meta = inventory.select("path", "table_name", "modification_time")
-    return (meta.withColumn("seq", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-            .withColumn("table_seq", F.row_number().over(Window.partitionBy("table_name").orderBy(*order))
-                        .cast("bigint")))
+    return ranked(inventory.select("path", "table_name", "modification_time"), order, "seq")
+
+
+def apply_order(inventory: DataFrame) -> DataFrame:
+    """``seq`` over all listed files and ``table_seq`` within the file's table, in the same order."""
+    return ranked(file_sequence(inventory), [F.col("seq").asc()], "table_seq", by=["table_name"])
 
 
 APPLY_ORDER_SQL = """
@@ -104,7 +127,7 @@ class LoadRun:
     def outcomes(self) -> DataFrame:
         """One row per listed file: order, header facts, status, reason and segment."""
         ib = self.inbox
-        order = apply_order(ib.inventory())
+        order = file_sequence(ib.inventory())
         hdr = ib.checked_headers.select("path", "export_mode", "errors", "columns", "db_types", "primary_keys",
                                         "on_match")
         files = (ib.inventory()
