@@ -23,8 +23,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     known = jobs.labelled(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"), "quality", jobs.QUALITY_HELD_OUT)
-    scored = classifier.with_score(docs.select(*COLUMNS), classifier.fit(known))
-    return scored.where(F.col("score") >= jobs.THRESHOLD).select(*COLUMNS)
+    return classifier.accepted(docs.select(*COLUMNS), classifier.fit(known), jobs.THRESHOLD).select(*COLUMNS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -142,3 +142,13 @@ def with_score(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     given = [F.col(f"__given.{name}").alias(name) for name in docs.columns]
     scored = with_features(docs.select(F.struct(*docs.columns).alias("__given"), F.col("text")))
     return scored.select(*given, model.score().alias("score"))
+
+
+def accepted(docs: DataFrame, model: RuleEnsemble, threshold: float) -> DataFrame:
+    """The documents that score at least ``threshold``, with their score.
+
+    The condition stands in a generator: as a filter it would be moved below the statistics, and every
+    rule would then compute them anew.
+    """
+    once = F.when(F.col("score") >= threshold, F.array(F.lit(True)))
+    return with_score(docs, model).withColumn("__kept", F.explode(once)).drop("__kept")
