@@ -26,11 +26,12 @@ FLOAT_TYPES = {"FLOAT": "float", "REAL": "double", "DOUBLE": "double"}
 TIMESTAMP_TYPES = ["DATETIME", "TIMESTAMP"]
 BINARY_TYPES = ["BINARY", "VARBINARY", "BLOB"]
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]*)(?:\.([0-9]*))?$"
-FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?)$"
+# Anchored with \A and \z, as $ also matches before a final line feed.
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?([0-9]*)(?:\.([0-9]*))?\z"
+FLOAT_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_TEXT = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+TIMESTAMP_TEXT = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9](?:\.[0-9]+)?)\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -73,7 +74,9 @@ def decimal_scale(declared: Column | str) -> Column:
 def spark_type_name(declared: Column | str) -> Column:
     """The Spark SQL type a declared type loads as (``decimal(p,s)`` with its arguments)."""
     b = base_type(declared)
-    expr = F.when(b.isin(DECIMAL_TYPES), F.format_string("decimal(%d,%d)", decimal_precision(declared),
+    # No Spark number has more than 38 digits; longer ones are kept whole as text.
+    expr = F.when(b.isin(DECIMAL_TYPES) & (decimal_precision(declared) > 38), F.lit("string"))
+    expr = expr.when(b.isin(DECIMAL_TYPES), F.format_string("decimal(%d,%d)", decimal_precision(declared),
                                                          decimal_scale(declared)))
     for name, spark_type in {**INTEGER_TYPES, **FLOAT_TYPES}.items():
         expr = expr.when(b == name, F.lit(spark_type))
@@ -149,11 +152,15 @@ def typed_value(value: Column, spark_type: str) -> Column:
     """Cast validated feed text to a Spark type (timestamps as UTC, binary as UTF-8 bytes)."""
     t = spark_type.lower()
     if t == "timestamp":
-        return utc_timestamp(value)
+        return F.coalesce(utc_timestamp(value), F.to_timestamp(calendar_date(value)))
     if t == "date":
-        return calendar_date(value)
+        return F.coalesce(calendar_date(value), utc_timestamp(value).cast("date"))
     if t == "binary":
         return F.encode(value, "UTF-8")
     if t == "boolean":
         return F.lower(value).try_cast("boolean")
-    return value.try_cast(t)
+    if t == "string":
+        return value
+    # A feed may declare another type than the table has: flags and fractions still become numbers.
+    flag = F.when(F.lower(value) == "true", 1).when(F.lower(value) == "false", 0)
+    return F.coalesce(value.try_cast(t), flag.cast(t), value.try_cast("decimal(38,9)").try_cast(t))

@@ -215,7 +215,10 @@ def load_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole loader run: write every table's new version, then append the run's ledger rows."""
-    run = _run(spark, data_dir)
+    return _apply(_run(spark, data_dir))
+
+
+def _apply(run: LoadRun) -> DataFrame:
     run_id = new_run_id()
     for name in run.table_names():
         sinks.write_version(run.table_after(name), name, run_id)
@@ -225,8 +228,9 @@ def load_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_inbox_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A loader run over the files that the ledger doesn't list yet; returns their ledger rows."""
     files = loader.restart_listing(_t(spark, data_dir, "feed_files"), _t(spark, data_dir, "load_history"))
-    return _run(spark, data_dir, files).ledger()
+    return _apply(_run(spark, data_dir, files))
 
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,5 +35,13 @@ def approx_genres_per_artist_quantiles(artist: DataFrame, genre_artist: DataFram
 
 
 def sample_genre_artist(genre_artist: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample: each row is kept independently with probability ``fraction``."""
-    return genre_artist.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible sample: each row is kept with probability ``fraction``.
+
+    A hash of the row and its number among equal rows decides, so the sample doesn't depend on how
+    files are split. Equal rows are counted, not gathered.
+    """
+    columns = genre_artist.columns
+    counted = genre_artist.groupBy(*columns).agg(F.count("*").alias("_n"))
+    each = counted.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    draw = F.pmod(F.xxhash64(*columns, "_i", F.lit(seed)), F.lit(1 << 40))
+    return each.where(draw < int(fraction * (1 << 40))).select(*columns)

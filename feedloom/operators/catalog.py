@@ -23,11 +23,6 @@ def placeholder_artists(artist: DataFrame) -> DataFrame:
     return artist.where(F.col("is_actual_artist") == 0).select("name", "artist_id")
 
 
-PLACEHOLDER_ARTISTS_SQL = """
-SELECT name, artist_id FROM artist WHERE is_actual_artist = 0
-"""
-
-
 def artists_by_parent_genre(artist: DataFrame, genre_artist: DataFrame, genre: DataFrame) -> DataFrame:
     """Real artists with their primary genre and that genre's immediate parent.
 
@@ -47,17 +42,6 @@ def artists_by_parent_genre(artist: DataFrame, genre_artist: DataFrame, genre: D
                      F.col("artist_name").asc_nulls_first()))
 
 
-ARTISTS_BY_PARENT_GENRE_SQL = """
-SELECT p.name AS parent_genre, g.name AS primary_genre, a.name AS artist_name, a.view_url AS url
-FROM artist a
-JOIN genre_artist ga ON a.artist_id = ga.artist_id AND ga.is_primary = 1
-JOIN genre g ON ga.genre_id = g.genre_id
-JOIN genre p ON g.parent_id = p.genre_id
-WHERE a.is_actual_artist = 1
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST
-"""
-
-
 def artist_count_by_genre(genre: DataFrame, genre_artist: DataFrame) -> DataFrame:
     """Distinct artists per genre name; same-named genres merge and unused genres are absent."""
     return (genre_artist.select("genre_id", "artist_id")
@@ -67,13 +51,6 @@ def artist_count_by_genre(genre: DataFrame, genre_artist: DataFrame) -> DataFram
             .orderBy(F.col("genre_name").asc_nulls_first()))
 
 
-ARTIST_COUNT_BY_GENRE_SQL = """
-SELECT g.name AS genre_name, count(DISTINCT ga.artist_id) AS artist_count
-FROM genre g JOIN genre_artist ga ON g.genre_id = ga.genre_id
-GROUP BY g.name ORDER BY g.name NULLS FIRST
-"""
-
-
 def genre_counts_per_artist(artist: DataFrame, genre_artist: DataFrame) -> DataFrame:
     """(artist_id, genre_count) for catalog artists with at least one link; repeated links count."""
     counts = genre_artist.groupBy("artist_id").agg(F.count(F.lit(1)).alias("genre_count"))
@@ -86,24 +63,9 @@ def avg_genres_per_artist(artist: DataFrame, genre_artist: DataFrame) -> DataFra
     return counts.agg(F.round(F.avg("genre_count"), 4).cast("double").alias("avg_number_of_genres"))
 
 
-AVG_GENRES_PER_ARTIST_SQL = """
-SELECT round(avg(gc.genre_count), 4)::DOUBLE AS avg_number_of_genres
-FROM artist a
-JOIN (SELECT artist_id, count(*) AS genre_count FROM genre_artist GROUP BY artist_id) gc
-  ON gc.artist_id = a.artist_id
-"""
-
-
 def duplicate_genre_names(genre: DataFrame) -> DataFrame:
     """Genre names used by several rows, with the row count and the sorted distinct ids."""
     return (genre.groupBy(F.col("name").alias("genre_name"))
             .agg(F.count(F.lit(1)).alias("number_of_duplicates"), id_list("genre_id").alias("genre_id_list"))
             .where(F.col("number_of_duplicates") > 1)
             .orderBy(F.col("genre_name").asc_nulls_first()))
-
-
-DUPLICATE_GENRE_NAMES_SQL = """
-SELECT name AS genre_name, count(*) AS number_of_duplicates,
-       array_to_string(list_sort(list_distinct(list(genre_id))), ',') AS genre_id_list
-FROM genre GROUP BY name HAVING count(*) > 1 ORDER BY name NULLS FIRST
-"""

@@ -53,6 +53,6 @@ def placeholder_artist_classifier(artist: DataFrame, num_features: int = 1 << 14
     test = scored.where(held_out & F.col("label").isNotNull()).select(
         (F.col("label") == 0).alias("truth"), (F.col("p_actual") < 0.5).alias("guess"))
     metrics = test.agg(
-        (F.count(F.when(F.col("truth") & F.col("guess"), 1)) / F.count(F.when(F.col("guess"), 1))).alias("precision"),
-        (F.count(F.when(F.col("truth") & F.col("guess"), 1)) / F.count(F.when(F.col("truth"), 1))).alias("recall"))
+        F.try_divide(F.count_if(F.col("truth") & F.col("guess")), F.count_if("guess")).alias("precision"),
+        F.try_divide(F.count_if(F.col("truth") & F.col("guess")), F.count_if("truth")).alias("recall"))
     return predictions, metrics

@@ -31,7 +31,8 @@ def quarantine(inbox: FeedInbox) -> DataFrame:
     # Repeated keys are found by a partially aggregated count (one row per key after the map-side
     # combine), then matched back with a semi join, so a key repeated across most of a file never
     # has all of its records sorted and buffered in one window partition.
-    non_null = keyed.where(~F.col("has_null"))
+    # A key that its type can't read has no value to compare; it is reported as a cast violation.
+    non_null = keyed.where(~F.col("has_null") & ~F.exists("key_canon", lambda v: v.isNull()))
     repeated = (non_null.groupBy("path", "key_canon").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).select("path", "key_canon"))
     dup_rows = (non_null.join(repeated, ["path", "key_canon"], "left_semi")

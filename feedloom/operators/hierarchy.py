@@ -1,15 +1,14 @@
 """Genre hierarchy: chains to the root, paths, roots, subtrees, dangling parents and cycles.
 
-A chain starts at a genre (level 1) and follows parent_id while the parent exists. Chains are
-walked with Spark SQL's recursive CTE, which joins the frontier with the genre table once per level
-(so the work grows with the total chain length, not with the square of the table). A chain longer
-than ``max_depth`` levels, which is what a cycle produces, makes the query fail rather than loop.
-The recursion row cap is lifted for the session because chain rows grow with the catalog.
+A chain starts at a genre (level 1) and follows parent_id while the parent exists. Chains grow by
+doubling: a chain that is still open is continued by the whole chain known for its next genre, so a
+hierarchy of 100 levels takes seven joins. A chain longer than ``max_depth`` levels, which is what a
+cycle produces, makes the query fail.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom import session as fl_session
@@ -20,23 +19,20 @@ def genre_chains(genre: DataFrame, max_depth: int = 100) -> DataFrame:
 
     ``name`` and ``parent_id`` belong to the node at that level. Fails past ``max_depth`` levels.
     """
-    spark: SparkSession = genre.sparkSession
-    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    nodes = genre.select("genre_id", "parent_id", "name")
-    # The anchor is level 1, so max_depth levels are max_depth - 1 recursion steps.
-    steps = max(int(max_depth) - 1, 1)
-    return spark.sql(
-        f"""
-        WITH RECURSIVE chain MAX RECURSION LEVEL {steps} AS (
-          SELECT genre_id, genre_id AS node_id, name, parent_id, 1 AS lvl FROM {{nodes}}
-          UNION ALL
-          SELECT c.genre_id, g.genre_id AS node_id, g.name, g.parent_id, c.lvl + 1
-          FROM chain c JOIN {{nodes}} g ON g.genre_id = c.parent_id
-        )
-        SELECT genre_id, lvl, node_id, name, parent_id FROM chain
-        """,
-        nodes=nodes,
-    )
+    fl_session.checkpoint_dir(genre.sparkSession)
+    chains = genre.select("genre_id", F.lit(1).alias("lvl"), F.col("genre_id").alias("node_id"), "name", "parent_id").checkpoint()
+    reach = 1
+    while True:
+        # All chains are known up to level ``reach``; those that get there may go on.
+        open_ends = chains.where(F.col("lvl") == reach).select(F.col("genre_id").alias("start"), F.col("parent_id").alias("next"))
+        further = (open_ends.join(chains, open_ends["next"] == chains["genre_id"])
+                   .select(F.col("start").alias("genre_id"), (F.col("lvl") + reach).alias("lvl"), "node_id", "name", "parent_id")).checkpoint()
+        deepest = further.agg(F.max("lvl")).first()[0]
+        if deepest is None:
+            return chains
+        if deepest > max_depth:
+            raise ValueError(f"a genre has more than {max_depth} levels above it, or lies below a cycle")
+        chains, reach = chains.unionByName(further), 2 * reach
 
 
 def genre_paths(genre: DataFrame, max_depth: int = 100) -> DataFrame:
@@ -70,39 +66,6 @@ def artist_primary_genre_path(artist: DataFrame, genre_artist: DataFrame, genre:
             .select("artist_id", "genre_id", "artist_name", "genre_name", "parentage"))
 
 
-ARTIST_PRIMARY_GENRE_PATH_SQL = """
-WITH RECURSIVE chain AS (
-  SELECT genre_id, name, parent_id, 1 AS lvl FROM genre
-  UNION ALL
-  SELECT c.genre_id, g.name, g.parent_id, c.lvl + 1
-  FROM chain c JOIN genre g ON g.genre_id = c.parent_id
-), paths AS (
-  SELECT genre_id, string_agg(name, ' --> ' ORDER BY lvl) AS parentage FROM chain GROUP BY genre_id
-), pairs AS (SELECT DISTINCT artist_id, genre_id FROM genre_artist WHERE is_primary = 1)
-SELECT p.artist_id, p.genre_id, a.name AS artist_name, g.name AS genre_name, pa.parentage
-FROM pairs p JOIN artist a ON a.artist_id = p.artist_id AND a.is_actual_artist = 1
-JOIN genre g ON g.genre_id = p.genre_id
-LEFT JOIN paths pa ON pa.genre_id = p.genre_id
-"""
-
-
-GENRE_PARENTAGE_SQL = """
-WITH RECURSIVE chain AS (
-  SELECT genre_id, name, parent_id, 1 AS lvl FROM genre
-  UNION ALL
-  SELECT c.genre_id, g.name, g.parent_id, c.lvl + 1
-  FROM chain c JOIN genre g ON g.genre_id = c.parent_id
-)
-SELECT genre_id,
-       arg_min(name, lvl) FILTER (WHERE lvl = 1) AS genre_name,
-       count(parent_id) AS number_of_parents,
-       string_agg(name, ' --> ' ORDER BY lvl) AS parentage
-FROM chain GROUP BY genre_id
-HAVING string_agg(name, ' --> ' ORDER BY lvl) IS NOT NULL
-ORDER BY genre_name NULLS FIRST
-"""
-
-
 def genre_roots(genre: DataFrame, max_depth: int = 100) -> DataFrame:
     """Each genre's top ancestor, depth, and whether the chain ends at a true root (null parent)."""
     chains = genre_chains(genre, max_depth)
@@ -115,19 +78,6 @@ def genre_roots(genre: DataFrame, max_depth: int = 100) -> DataFrame:
                     F.col("last.parent_id").isNull().alias("reaches_root")))
 
 
-GENRE_ROOTS_SQL = """
-WITH RECURSIVE chain AS (
-  SELECT genre_id, genre_id AS node_id, parent_id, 1 AS lvl FROM genre
-  UNION ALL
-  SELECT c.genre_id, g.genre_id, g.parent_id, c.lvl + 1
-  FROM chain c JOIN genre g ON g.genre_id = c.parent_id
-)
-SELECT genre_id, arg_max(node_id, lvl) AS root_id, CAST(max(lvl) - 1 AS INTEGER) AS depth,
-       arg_max({'p': parent_id}, lvl).p IS NULL AS reaches_root
-FROM chain GROUP BY genre_id
-"""
-
-
 def genre_depth_histogram(genre: DataFrame, max_depth: int = 100) -> DataFrame:
     """Genres per (depth, reaches_root), with how many of them have a name."""
     roots = genre_roots(genre, max_depth)
@@ -136,21 +86,6 @@ def genre_depth_histogram(genre: DataFrame, max_depth: int = 100) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("genres"), F.count("name").alias("named")))
 
 
-GENRE_DEPTH_HISTOGRAM_SQL = """
-WITH RECURSIVE chain AS (
-  SELECT genre_id, parent_id, 1 AS lvl FROM genre
-  UNION ALL
-  SELECT c.genre_id, g.parent_id, c.lvl + 1
-  FROM chain c JOIN genre g ON g.genre_id = c.parent_id
-), roots AS (
-  SELECT genre_id, CAST(max(lvl) - 1 AS INTEGER) AS depth, arg_max({'p': parent_id}, lvl).p IS NULL AS reaches_root
-  FROM chain GROUP BY genre_id
-)
-SELECT depth, reaches_root, count(*) AS genres, count(g.name) AS named
-FROM roots r JOIN genre g USING (genre_id) GROUP BY depth, reaches_root
-"""
-
-
 def genre_dangling_parents(genre: DataFrame) -> DataFrame:
     """Genres whose non-null parent_id matches no genre_id."""
     ids = genre.select(F.col("genre_id").alias("parent_id"))
@@ -190,22 +125,6 @@ def genre_subtree_artist_counts(genre: DataFrame, genre_artist: DataFrame, max_d
                     F.coalesce("subtree_artists", F.lit(0)).cast("bigint").alias("subtree_artists")))
 
 
-GENRE_SUBTREE_ARTIST_COUNTS_SQL = """
-WITH RECURSIVE chain AS (
-  SELECT genre_id AS start_id, genre_id AS node_id, parent_id, 1 AS lvl FROM genre
-  UNION ALL
-  SELECT c.start_id, g.genre_id, g.parent_id, c.lvl + 1
-  FROM chain c JOIN genre g ON g.genre_id = c.parent_id
-), links AS (SELECT DISTINCT genre_id, artist_id FROM genre_artist)
-SELECT g.genre_id,
-       (SELECT count(*) - 1 FROM chain c WHERE c.node_id = g.genre_id) AS descendants,
-       (SELECT count(*) FROM links l WHERE l.genre_id = g.genre_id) AS direct_artists,
-       (SELECT count(DISTINCT l.artist_id) FROM chain c JOIN links l ON l.genre_id = c.start_id
-         WHERE c.node_id = g.genre_id) AS subtree_artists
-FROM genre g
-"""
-
-
 def genre_cycles(genre: DataFrame) -> DataFrame:
     """Genres lying on a cycle of parent links, with the cycle's length and smallest id.
 

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from feedloom.functions import types as T
 
 
+def plain_number(value: Column) -> Column:
+    """A number's text without plus sign, leading zeros and trailing fraction zeros, of any length."""
+    whole = F.regexp_replace(F.regexp_extract(value, T.DECIMAL_TEXT, 1), r"\A0+(?=[0-9])", "")
+    fraction = F.regexp_replace(F.regexp_extract(value, T.DECIMAL_TEXT, 2), r"0+\z", "")
+    number = F.concat(F.when(whole == "", "0").otherwise(whole), F.when(fraction == "", "").otherwise(F.concat(F.lit("."), fraction)))
+    return (F.when(~value.rlike(T.DECIMAL_TEXT), None)
+            .when(value.startswith("-") & (number != "0"), F.concat(F.lit("-"), number)).otherwise(number))
+
+
 def canonical_text(value: Column, parsed: Column) -> Column:
     """Text of a value after typing it by its parsed declared type, so equal typed values give
     equal texts ('007' and '7' as BIGINT both give '7'). Null stays null."""
     b = parsed["base"]
-    return (F.when(b.isin(list(T.INTEGER_TYPES)), value.try_cast("decimal(38,0)").cast("string"))
-            .when(b.isin(T.DECIMAL_TYPES), value.try_cast("decimal(38,18)").cast("string"))
+    return (F.when(b.isin([*T.INTEGER_TYPES, *T.DECIMAL_TYPES]), plain_number(value))
             .when(b.isin(list(T.FLOAT_TYPES)), value.try_cast("double").cast("string"))
             .when(b == "BOOLEAN", F.lower(value).try_cast("boolean").cast("string"))
             .when(b == "DATE", T.calendar_date(value).cast("string"))
@@ -21,6 +29,15 @@ def canonical_text(value: Column, parsed: Column) -> Column:
             .otherwise(value))
 
 
+def column_text(table: DataFrame, column: str) -> Column:
+    """``canonical_text`` of a table's column, from its type."""
+    kind, value = table.schema[column].dataType.simpleString(), F.col(column)
+    if kind == "timestamp":
+        return F.unix_micros(value).cast("string")
+    text = value.cast("string")
+    return plain_number(text) if kind.startswith("decimal") else text
+
+
 def with_keys(staged: DataFrame) -> DataFrame:
     """Staged records with ``key_vals`` (texts of the key columns, in key order) and ``key_canon``."""
     positions = F.transform("primary_keys", lambda k: F.array_position(F.col("columns"), k) - 1)

@@ -229,35 +229,22 @@ class LoadRun:
     # Ledger
     # ------------------------------------------------------------------------------------------
     def _match_counts(self) -> DataFrame:
-        """Per finished file: staged rows whose key was absent (inserted) or present (matched)."""
-        parts = []
-        for name in self.table_names():
-            key_cols = self.keys_of(name)
-            schema = self.schema_of(name)
-            key_schema = StructType([schema[k] for k in key_cols if k in schema.fieldNames()])
-            if len(key_schema.fields) != len(key_cols):
-                continue
-            files = self.finished.where(F.col("table_name") == name).withColumnRenamed("seq", M.SEQ)
-            staged = self.inbox.staged.join(files, "path")
-            rows = M.typed_rows(staged, key_schema, extra=["path", M.SEQ, F.col("segment").alias("_segment")])
-            rows = rows.select("path", M.SEQ, "_segment", *key_cols)
-            if name in self.tables:
-                given = self.tables[name].select(
-                    F.lit(None).cast("string").alias("path"), F.lit(0).cast("bigint").alias(M.SEQ),
-                    F.lit(0).cast("bigint").alias("_segment"),
-                    *[F.col(k).cast(key_schema[k].dataType) for k in key_cols]).distinct()
-                rows = rows.unionByName(given)
-            flagged = M.key_presence(rows, key_cols).where(F.col("path").isNotNull())
-            parts.append(flagged.groupBy("path").agg(
-                F.count(F.when(~F.col("matched"), 1)).alias("inserted"),
-                F.count(F.when(F.col("matched"), 1)).alias("matched")))
-        if not parts:
-            return self.finished.select("path", F.lit(0).cast("bigint").alias("inserted"),
-                                        F.lit(0).cast("bigint").alias("matched")).limit(0)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """Per finished file: staged rows whose key was absent (inserted) or present (matched).
+
+        Keys are compared as texts of their typed values, named by key column, so a table's key may
+        change its name, type or column order from one snapshot to the next.
+        """
+        named = F.array_sort(F.zip_with("primary_keys", "key_canon", lambda name, value: F.struct(name.alias("name"), value.alias("value"))))
+        rows = (K.with_keys(self.inbox.staged).join(self.finished.drop("table_name").withColumnRenamed("seq", M.SEQ), "path")
+                .select("path", "table_name", M.SEQ, F.col("segment").alias("_segment"), named.alias("key")))
+        for name, table in sorted(self.tables.items()):
+            given = F.array(*[F.struct(F.lit(key).alias("name"), K.column_text(table, key).alias("value"))
+                              for key in sorted(self.keys[name])])
+            rows = rows.unionByName(table.select(
+                F.lit(None).cast("string").alias("path"), F.lit(name).alias("table_name"), F.lit(0).cast("bigint").alias(M.SEQ),
+                F.lit(0).cast("bigint").alias("_segment"), given.alias("key")).distinct())
+        flagged = M.key_presence(rows, ["table_name", "key"]).where(F.col("path").isNotNull())
+        return flagged.groupBy("path").agg(F.count_if(~F.col("matched")).alias("inserted"), F.count_if("matched").alias("matched"))
 
     def ledger(self) -> DataFrame:
         """One ledger row per listed file, in apply order."""
@@ -282,5 +269,5 @@ def restart_listing(files: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def as_of_listing(files: DataFrame, as_of) -> DataFrame:
-    """Files stamped at or before ``as_of``."""
-    return files.where(F.col("modification_time") <= F.lit(as_of).cast("timestamp"))
+    """Files stamped at or before ``as_of``, 'YYYY-MM-DD HH:MM:SS' in UTC whatever the session's time zone."""
+    return files.where(F.col("modification_time") <= T.utc_timestamp(F.lit(as_of)))

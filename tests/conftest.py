@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import sys
 import tempfile
@@ -13,7 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+ROOT = str(Path(__file__).resolve().parents[1])
+sys.path.insert(0, ROOT)
+# Spark's Python workers find the package by this variable.
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
 
 @pytest.fixture(scope="session")
@@ -38,51 +38,3 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return f"{data_root}/sf0.01"
-
-
-def norm(value):
-    """A comparable, hashable form of a result value."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        return value
-    if isinstance(value, decimal.Decimal):
-        return float(value)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, (list, tuple)):
-        return tuple(norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return norm(tuple(value))
-    return value
-
-
-def _sort_key(row):
-    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=_sort_key)
-
-
-def sorted_rows(rows) -> list[tuple]:
-    return sorted((tuple(norm(v) for v in r) for r in rows), key=_sort_key)
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_rows_equal(got: list[tuple], want: list[tuple]) -> None:
-    """Equal multisets of rows; floats compare with a tight relative tolerance."""
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert _close(g, w), (g, w)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import loader_reference
-from conftest import assert_rows_equal, rows_of, sorted_rows
+from support import assert_rows_equal, rows_of, sorted_rows
 from feedloom import jobs
 
 

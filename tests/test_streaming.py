@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_rows_equal, rows_of, sorted_rows
+from support import assert_rows_equal, rows_of, sorted_rows
 from feedloom import jobs, tables
 from feedloom.streaming import arrivals
 
