@@ -17,7 +17,6 @@ DEFAULT_CONF = {
     # Catalog tables are narrow, so shuffles can be small in bytes but heavy in CPU (exploded
     # arrays, pair scoring); keep AQE from merging them into a handful of tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.cteRecursionRowLimit": "-1",
     "spark.ui.enabled": "false",
 }
 
