@@ -14,8 +14,9 @@ import base64
 import re
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack as pack_integers
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,32 @@ from feedloom.session import checkpoint_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 # A worker keeps the ids of up to so many words.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _SPACES = re.compile(r"\s\s")
 
 
+class _Words(dict):
+    """Packed token ids by word, each with the space before it; looked up once, encoded when new."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode, self.marks = encode, lru_cache(1000)(self.packed)
+
+    def packed(self, text: str) -> bytes:
+        ids = self.encode(text)
+        return pack_integers(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        # Stops and commas after a letter are a token of their own.
+        stem = word.rstrip(".,")
+        if stem and stem != word and stem[-1].isalpha():
+            ids = self[stem] + self.marks(word[len(stem):])
+        else:
+            ids = self.packed(" " + word)
+        self[word] = ids
+        return ids
+
+
 class Encoder:
     """Token ids of texts as little-endian 32-bit integers."""
 
@@ -44,22 +67,16 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self._encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks,
                                            special_tokens={END_OF_TEXT: len(ranks)})
-        self._known: dict[str, bytes] = {}
-
-    def _packed(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        self._words = _Words(self._encoding.encode_ordinary)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``. A single space always starts a token, so words encode one by one."""
         if _SPACES.search(text) or END_OF_TEXT in text:
-            return self._packed(text)
+            return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         first, *rest = text.split(" ")
-        known = self._known
-        for word in set(rest).difference(known):
-            known[word] = self._packed(" " + word)
-        ids = self._packed(first) + b"".join([known[word] for word in rest])
-        if len(known) > REMEMBERED:
-            known.clear()
+        ids = self._words.packed(first) + b"".join(map(self._words.__getitem__, rest))
+        if len(self._words) > REMEMBERED:
+            self._words.clear()
         return ids
 
 
