@@ -22,8 +22,9 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    known = jobs.labelled(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"), "quality", jobs.QUALITY_HELD_OUT)
-    return classifier.accepted(docs.select(*COLUMNS), classifier.fit(known), jobs.THRESHOLD).select(*COLUMNS)
+    docs = docs.select(*COLUMNS)
+    known = jobs.known_labels(load(spark, data_dir, "labels"), "quality", jobs.QUALITY_HELD_OUT)
+    return classifier.accepted(docs, classifier.fit(docs, known), jobs.THRESHOLD).select(*COLUMNS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

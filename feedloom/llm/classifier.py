@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.rules import removed_chars
+from feedloom.llm.samples import labelled_sample
 from feedloom.llm.words import words
 
 FEATURES = ["n_words", "word_length", "distinct_words", "symbols", "capitals", "digits", "marks", "line_words", "distinct_lines"]
-# Labelled documents that the trees and weights are fitted on, at most.
-SAMPLE = 20_000
+# Documents of each label that the trees and weights are fitted on, at most.
+SAMPLE = 10_000
 
 Rule = tuple[tuple[int, bool, float], ...]
 
@@ -114,14 +115,15 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE, trees: int = 30, depth: int = 3, penalty: float = 1e-3) -> RuleEnsemble:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1), of which at most ``sample`` rows are used.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, trees: int = 30, depth: int = 3, penalty: float = 1e-3) -> RuleEnsemble:
+    """Learn from the ``docs`` that ``labels`` (``doc_id, label``) marks 0 or 1, from at most ``sample`` of either.
 
-    The rows with the smallest hash of their id are taken, so reruns agree. Rows without a label don't
-    count. With one label only, or none, the ensemble has no rules and scores that label's share.
+    Rows without a label don't count. With one label only, or none, the ensemble has no rules and scores
+    that label's share.
     """
-    chosen = labelled.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = np.array([tuple(r) for r in with_features(chosen).select("label", *FEATURES).collect()], float).reshape(-1, 1 + len(FEATURES))
+    rows = [tuple(r) for label in (0, 1) for r in
+            with_features(labelled_sample(docs, labels, label, sample)).select("label", *FEATURES).collect()]
+    rows = np.array(rows, float).reshape(-1, 1 + len(FEATURES))
     y, x = rows[:, 0], rows[:, 1:]
     share = (y.sum() + 1) / (len(y) + 2)
     if len(set(y)) < 2:

@@ -86,10 +86,9 @@ def held_out(fold: tuple[int, int]) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor == remainder, F.lit(False))
 
 
-def labelled(docs: DataFrame, labels: DataFrame, name: str, fold: tuple[int, int]) -> DataFrame:
-    """The documents to learn label ``name`` from: doc_id, text, label."""
-    labels = labels.where(~held_out(fold)).groupBy("doc_id").agg(F.max(name).alias("label"))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def known_labels(labels: DataFrame, name: str, fold: tuple[int, int]) -> DataFrame:
+    """The labels ``name`` that may be learned from: doc_id, label."""
+    return labels.where(~held_out(fold)).groupBy("doc_id").agg(F.max(name).alias("label"))
 
 
 def predicted(scored: DataFrame, fold: tuple[int, int]) -> DataFrame:
@@ -100,14 +99,14 @@ def predicted(scored: DataFrame, fold: tuple[int, int]) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from labelled documents."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    model = classifier.fit(labelled(docs, load(spark, data_dir, "labels"), "quality", QUALITY_HELD_OUT))
+    model = classifier.fit(docs, known_labels(load(spark, data_dir, "labels"), "quality", QUALITY_HELD_OUT))
     return predicted(classifier.with_score(docs, model), QUALITY_HELD_OUT)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from labelled documents."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    model = toxicity.fit(labelled(docs, load(spark, data_dir, "labels"), "toxic", TOXICITY_HELD_OUT))
+    model = toxicity.fit(docs, known_labels(load(spark, data_dir, "labels"), "toxic", TOXICITY_HELD_OUT))
     return predicted(toxicity.with_score(docs, model), TOXICITY_HELD_OUT)
 
 

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.llm.samples import labelled_sample
+
 BUCKETS = 1 << 16
 WIDTH = 4
 RUN = 8
@@ -146,18 +148,13 @@ def _train(texts: list[str], y: np.ndarray) -> SubwordModel:
     return SubwordModel(scale * model.margins, shift)
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> SubwordModel:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1), from at most ``sample`` rows of either label.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SubwordModel:
+    """Learn from the ``docs`` that ``labels`` (``doc_id, label``) marks 0 or 1, from at most ``sample`` of either.
 
-    The rows with the smallest hash of their id are taken, so reruns agree. Rows without a label don't
-    count. With one label only, or none, every text gets that label's share.
+    Rows without a label don't count. With one label only, or none, every text gets that label's share.
     """
-    texts, y = [], []
-    for label in (0, 1):
-        rows = labelled.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text").collect()
-        texts += [r["text"] for r in rows]
-        y += [label] * len(rows)
-    return _train(texts, np.array(y, float))
+    rows = [r for label in (0, 1) for r in labelled_sample(docs, labels, label, sample).orderBy(F.xxhash64("text")).collect()]
+    return _train([r["text"] for r in rows], np.array([r["label"] for r in rows], float))
 
 
 def with_score(docs: DataFrame, model: SubwordModel) -> DataFrame:
