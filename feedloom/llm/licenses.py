@@ -43,12 +43,14 @@ def _smallest(shingles: Column, band: int) -> Column:
     return F.array_min(F.transform(shingles, lambda h: F.struct(F.xxhash64(h, F.lit(band)).alias("low"), h.alias("from"))))
 
 
-def notices(spark: SparkSession, texts: dict[str, str] = NOTICES) -> list[dict]:
-    """Shingles and smallest hashes of each notice, one row each."""
+def notices(spark: SparkSession, texts: dict[str, str] = NOTICES) -> DataFrame:
+    """One row per notice: ``license``, its ``notice`` shingles, their ``lows`` per band, and ``marks``, where these come from."""
     given = F.explode(F.array(*[F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in texts.items()]))
     rows = with_shingles(spark.range(1).select(given.alias("notice")).select("notice.*")).where("shingles IS NOT NULL")
     bands = F.array(*[_smallest(F.col("shingles"), band) for band in range(BANDS)])
-    return [r.asDict(recursive=True) for r in rows.withColumn("bands", bands).drop("text").collect()]
+    return (rows.withColumn("bands", bands)
+            .select("license", F.array_distinct("shingles").alias("notice"), F.size("shingles").alias("length"),
+                    F.col("bands.low").alias("lows"), F.array_distinct("bands.from").alias("marks")))
 
 
 def find_notices(docs: DataFrame, texts: dict[str, str] = NOTICES) -> DataFrame:
@@ -58,29 +60,24 @@ def find_notices(docs: DataFrame, texts: dict[str, str] = NOTICES) -> DataFrame:
     ``CONTAINED``, and ``word`` the place (from 0) of the first such run. Notices, and texts, of fewer than five
     words are never found; null texts have none. Rows that share an id count as one document.
     """
-    known = notices(docs.sparkSession, texts)
-    marks = sorted({band["from"] for notice in known for band in notice["bands"]})
-    hashed = with_shingles(docs.select("doc_id", "text")).drop("text").where(F.exists("shingles", lambda h: h.isin(marks)))
-    places = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1), lambda i: F.get("shingles", i).isin(marks))
-    found = []
-    for notice in known:
-        n = len(notice["shingles"])
-        near = F.array_distinct(F.flatten(F.transform("__places", lambda p: F.sequence(F.greatest(p - (n - 1), F.lit(0)), p))))
-        own = F.array(*map(F.lit, notice["shingles"]))
-
-        def run(at: Column) -> Column:
-            return F.slice("shingles", at + 1, n)
-
-        def collides(at: Column) -> Column:
-            equal = F.lit(False)
-            for band, smallest in enumerate(notice["bands"]):
-                equal = equal | (_smallest(run(at), band)["low"] == smallest["low"])
-            return equal
-
-        runs = F.transform(F.filter(near, collides), lambda at: F.struct(
-            (F.size(F.array_intersect(run(at), own)) / F.size(F.array_distinct(own))).alias("contained"), (-at).alias("back")))
-        found.append(F.struct(F.lit(notice["license"]).alias("license"), F.array_max(runs).alias("best")))
-    return (hashed.withColumn("__places", places).select("doc_id", F.explode(F.array(*found)).alias("found"))
-            .where(F.col("found.best.contained") >= CONTAINED)
-            .groupBy("doc_id", F.col("found.license").alias("license")).agg(F.max("found.best").alias("best"))
+    # A few shingles per notice; the notices come from the caller's memory, so they may be broadcast.
+    known = notices(docs.sparkSession, texts).select("*", F.explode("marks").alias("mark")).drop("marks")
+    marks = [row["mark"] for row in known.select("mark").distinct().collect()]
+    # The places are found in the generator itself: as a column they would be computed again to filter rows.
+    places = F.array_compact(F.transform("shingles", lambda h, i: F.when(h.isin(marks), F.struct(h.alias("mark"), i.alias("place")))))
+    near = (with_shingles(docs.select("doc_id", "text")).select("doc_id", "shingles", F.inline(places))
+            .join(F.broadcast(known), "mark"))
+    # All runs as long as the notice that hold the mark, the last of a text being shorter.
+    first = F.greatest(F.col("place") - F.col("length") + 1, F.lit(0))
+    around = F.slice("shingles", first + 1, F.col("place") - first + F.col("length"))
+    runs = (near.select("doc_id", "license", "notice", "length", "lows", first.alias("first"), around.alias("around"),
+                        F.explode(F.sequence(F.lit(0), F.col("place") - first)).alias("at"))
+            .select("doc_id", "license", "notice", "lows", (F.col("first") + F.col("at")).alias("word"),
+                    F.slice("around", F.col("at") + 1, F.col("length")).alias("run")))
+    collides = F.lit(False)
+    for band in range(BANDS):
+        collides = collides | (_smallest(F.col("run"), band)["low"] == F.get("lows", F.lit(band)))
+    contained = F.size(F.array_intersect("run", "notice")) / F.size("notice")
+    return (runs.where(collides).withColumn("contained", contained).where(F.col("contained") >= CONTAINED)
+            .groupBy("doc_id", "license").agg(F.max(F.struct("contained", (-F.col("word")).alias("back"))).alias("best"))
             .select("doc_id", "license", (-F.col("best.back")).cast("long").alias("word"), F.col("best.contained").alias("contained")))
