@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import feeds
 from support import assert_rows_equal, rows_of, sorted_rows
 from feedloom import jobs, tables
-from feedloom.streaming import arrivals
+from feedloom.streaming import arrivals, loader_stream
 
 
 def test_arrival_windows_equal_batch_aggregate(spark, sf001):
@@ -21,3 +22,30 @@ def test_streaming_loader_equals_batch_loader(spark, data_root):
     streamed = [tuple(r[c] for c in cols) for r in jobs.load_inbox_stream(spark, folder).collect()]
     batch = [tuple(r[c] for c in cols) for r in jobs._run(spark, folder).ledger().collect()]
     assert_rows_equal(sorted_rows(streamed), sorted_rows(batch))
+
+
+def test_arrivals_of_a_folder_go_on_after_a_restart(spark, tmp_path):
+    # Paths and contents are made up for the test; the second one has no date folder.
+    files = feeds.listing(spark, [("/inbox/ready/2026-01-08/d0/item", b"abc"), ("/inbox/ready/item", b"de")])
+    table, progress = f"{tmp_path}/feed_files.parquet", f"{tmp_path}/progress"
+    files.write.parquet(table)
+    for times in (1, 1, 2):
+        if times == 2:
+            files.write.mode("append").parquet(table)
+        counted = arrivals.run_arrival_windows(spark, table, progress).collect()
+        assert [(r["files"], r["bytes"], r["late_files"]) for r in counted] == [(2 * times, 5 * times, times)]
+
+
+def test_restarted_loader_knows_a_table_of_an_earlier_batch(spark, tmp_path):
+    def file(mode: str, row: str) -> bytes:
+        return feeds.feed(["#id\x01v", "#primaryKey:id", "#dbTypes:BIGINT\x01VARCHAR(20)", f"#exportMode:{mode}", row])
+
+    files = feeds.listing(spark, [("/inbox/ready/2026-01-10/d0/item", file("FULL", "1\x01a")),
+                                  ("/inbox/ready/2026-01-10/d1/item", file("INCREMENTAL", "2\x01b"))])
+    table = f"{tmp_path}/feed_files.parquet"
+    for part in ("/d0/", "/d1/"):
+        files.where(files.path.contains(part)).coalesce(1).write.mode("append").parquet(table)
+        loader = loader_stream.StreamingLoader(spark, feeds.settings(spark), {}, f"{tmp_path}/progress")
+        ledger = loader.run(loader_stream.stream_listing(spark, table))
+    assert [(r["status"], r["inserted"]) for r in ledger.collect()] == [("finished", 1), ("finished", 1)]
+    assert sorted(map(tuple, loader.table("item").collect())) == [(1, "a"), (2, "b")]
