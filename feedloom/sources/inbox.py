@@ -25,9 +25,6 @@ FILE_COLUMNS = ["path", "modification_time", "length", "content"]
 DIALECT_COLUMNS = ["inbox", "field_delimiter", "record_delimiter", "comment_char", "null_tokens",
                    "inline_comments", "on_match"]
 
-# Header-only reads look at this many leading bytes first and fall back to the whole file.
-HEADER_PROBE_BYTES = 65536
-
 LABELS = {2: "primaryKey", 3: "dbTypes", 4: "exportMode"}
 
 
@@ -38,7 +35,7 @@ def list_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _strip_leading_lf(piece):
-    return F.when(piece.startswith("\n"), F.substring(piece, 2, 1 << 30)).otherwise(piece)
+    return F.when(piece.startswith("\n"), F.substr(piece, F.lit(2))).otherwise(piece)
 
 
 def _normalise_newlines(text):
@@ -139,10 +136,9 @@ class FeedInbox:
         the lines (each file's head is split exactly once).
         """
         delim = split_pattern_col(F.col("record_delimiter"))
-        head = F.substring("content", 1, HEADER_PROBE_BYTES).cast("string")
-        enough = F.size(F.split(head, delim, 6)) >= 6
-        text = _normalise_newlines(F.when(enough, head).otherwise(F.col("content").cast("string")))
-        pieces = F.transform(F.split(text, delim, 5), _strip_leading_lf)
+        # The fifth piece is the whole rest of the file and isn't looked at.
+        pieces = F.transform(F.split(F.col("content").cast("string"), delim, 5),
+                             lambda piece, i: F.when(i < 4, _strip_leading_lf(_normalise_newlines(piece))).otherwise(""))
         split = self.readable.select("*", F.inline(F.array(F.struct(pieces.alias("pieces")))))
         p = F.col("pieces")
         # A final empty piece is not a line; with at most four pieces the last one is final.
@@ -340,9 +336,9 @@ class FeedInbox:
             k = F.get(F.col("kinds"), i)
             as_int = v.try_cast("decimal(38,0)")
             return (F.when(v.isNull(), v)
-                    .when(F.coalesce(k["all_int"], F.lit(False)) & ~k["has_null"], as_int.cast("string"))
+                    .when(F.coalesce(k["all_int"], F.lit(False)) & ~k["has_null"], F.coalesce(as_int.cast("string"), v))
                     .when(F.coalesce(k["all_int"], F.lit(False)),
-                          v.try_cast("double").cast("decimal(38,0)").cast("string"))
+                          F.coalesce(v.try_cast("double").try_cast("decimal(38,0)").cast("string"), v))
                     .when(F.coalesce(k["all_float"], F.lit(False)), v.try_cast("double").cast("string"))
                     .otherwise(v))
 
