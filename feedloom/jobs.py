@@ -15,7 +15,7 @@ from feedloom import tables
 from feedloom.operators import albums, approx, catalog, classify, feeds, graph, hierarchy, keys, links, names
 from feedloom.plans import ledger, loader, sinks, snapshots
 from feedloom.plans.loader import LoadRun
-from feedloom.session import new_run_id
+from feedloom.session import new_run_id, stashes_removed
 from feedloom.sources.inbox import FeedInbox
 from feedloom.streaming import arrivals, loader_stream
 
@@ -215,7 +215,8 @@ def load_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole loader run: write every table's new version, then append the run's ledger rows."""
-    return _apply(_run(spark, data_dir))
+    with stashes_removed(spark):
+        return _apply(_run(spark, data_dir))
 
 
 def _apply(run: LoadRun) -> DataFrame:
@@ -230,7 +231,8 @@ def _apply(run: LoadRun) -> DataFrame:
 def load_inbox_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A loader run over the files that the ledger doesn't list yet; returns their ledger rows."""
     files = loader.restart_listing(_t(spark, data_dir, "feed_files"), _t(spark, data_dir, "load_history"))
-    return _apply(_run(spark, data_dir, files))
+    with stashes_removed(spark):
+        return _apply(_run(spark, data_dir, files))
 
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,21 +269,26 @@ def artist_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-02-15 00
 
 def load_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist table replaced by its newest loadable snapshot, written as a new table version."""
-    result = snapshots.full_replace(_run(spark, data_dir, only="artist"), "artist")
-    return sinks.write_version(result, "artist")
+    with stashes_removed(spark):
+        return sinks.write_version(snapshots.full_replace(_run(spark, data_dir, only="artist"), "artist"), "artist")
 
 
 def merge_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir, only="artist"), "artist", "ignore"), "artist")
+    return _merged(spark, data_dir, "artist", "ignore")
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir, only="artist"), "artist", "update"), "artist")
+    return _merged(spark, data_dir, "artist", "update")
 
 
 def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir, only="genre_artist"), "genre_artist", "update"),
-                               "genre_artist")
+    return _merged(spark, data_dir, "genre_artist", "update")
+
+
+def _merged(spark: SparkSession, data_dir: str, table: str, mode: str) -> DataFrame:
+    """A table with its delta files merged in, written as a new table version."""
+    with stashes_removed(spark):
+        return sinks.write_version(snapshots.merge_deltas(_run(spark, data_dir, only=table), table, mode), table)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

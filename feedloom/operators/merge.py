@@ -5,11 +5,9 @@ delta merged by key, either inserting unknown keys only (``ignore``) or also ove
 columns it lists on matched rows (``update``, where a null overwrites too and an omitted column
 keeps its value). Deltas never delete.
 
-Instead of applying files one by one, all rows that touch a key are brought together once:
-base rows and delta rows are unioned, partitioned by the key, and window aggregates pick, per
-column, the value of the last row that sets it. One shuffle on the key handles any number of
-files. Keys are unique per file, so a key group holds at most one row per file plus its base
-rows, and no group can grow with the data.
+Instead of applying files one by one, all delta rows of a key are first reduced to one row that holds
+their outcome. These changes are written once, so their size is known: a small set is broadcast and
+the table stays where it is, a large one is joined by key.
 """
 
 from __future__ import annotations
@@ -18,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedloom import session as fl_session
 from feedloom.functions import types as T
 
-SEQ, UPDATE, BASE = "_seq", "_update", "_base"
+SEQ, UPDATE = "_seq", "_update"
 
 
 def has(col: str) -> str:
@@ -56,25 +55,35 @@ def apply_deltas(base: DataFrame, deltas: DataFrame, keys: list[str], columns: l
     values = [c for c in columns if c not in keys]
     if mode is not None:
         deltas = deltas.withColumn(UPDATE, F.lit(mode == "update"))
-    b = base.select(*columns, *[F.lit(True).alias(has(c)) for c in values],
-                    F.lit(0).cast("long").alias(SEQ), F.lit(False).alias(UPDATE), F.lit(True).alias(BASE))
-    d = deltas.select(*columns, *[has(c) for c in values], F.col(SEQ).cast("long").alias(SEQ),
-                      UPDATE, F.lit(False).alias(BASE))
-    rows = b.unionByName(d)
-    by_key = Window.partitionBy(*keys)
-    first_seq = F.min(SEQ).over(by_key)
-    in_base = F.max(BASE).over(by_key)
-    rows = rows.withColumn("_first", (F.col(SEQ) == first_seq) & ~F.col(BASE)).withColumn("_in_base", in_base)
-    resolved = []
+    changes = fl_session.stash(_changes(deltas, keys, values), "changes")
+    changed_keys = ["_key_" + k for k in keys]
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(k).eqNullSafe(F.col("_key_" + k))
+
+    kept = base.select(*columns)
+    if mode != "ignore":
+        updates = changes.select(*changed_keys, *["_set_" + c for c in values], *["_last_" + c for c in values])
+        kept = kept.join(updates, same_key, "left").select(
+            *[F.when(F.col("_set_" + c), F.col("_last_" + c)).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
+              for c in columns])
+    known = base.select(*keys).join(changes.select(*changed_keys), same_key, "left_semi").distinct()
+    added = changes.join(known, same_key, "left_anti").select(
+        *[F.when(F.col("_set_" + c), F.col("_last_" + c)).otherwise(F.col("_first_" + c)).alias(c) if c in values
+          else F.col("_key_" + c).alias(c) for c in columns])
+    return kept.unionByName(added)
+
+
+def _changes(deltas: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per key: each column's first value, and its last one from an updating row that lists it."""
+    found = []
     for c in values:
-        sets = ~F.col(BASE) & (F.col("_first") | (F.col(UPDATE) & F.col(has(c))))
-        last_value = F.max_by(F.col(c), F.when(sets, F.col(SEQ))).over(by_key)
-        is_set = F.max(sets).over(by_key)
-        resolved.append(F.when(is_set, last_value).otherwise(F.col(c)).alias(c))
-    # Resolve every column over the whole key group first, then keep base rows and new keys.
-    merged = rows.select(*keys, *resolved, BASE, "_in_base", "_first")
-    keep = F.col(BASE) | (~F.col("_in_base") & F.col("_first"))
-    return merged.where(keep).select(*columns)
+        sets = F.col(UPDATE) & F.col(has(c))
+        found += [F.min_by(c, SEQ).alias("_first_" + c),
+                  F.max_by(F.col(c), F.when(sets, F.col(SEQ))).alias("_last_" + c),
+                  F.max(sets).alias("_set_" + c)]
+    by_key = deltas.groupBy(*[F.col(k).alias("_key_" + k) for k in keys])
+    return by_key.agg(*found) if found else by_key.agg(F.count("*").alias("_rows"))
 
 
 def key_presence(rows: DataFrame, keys: list[str]) -> DataFrame:

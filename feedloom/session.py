@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +25,9 @@ DEFAULT_CONF = {
 
 WAREHOUSE_CONF = "spark.feedloom.warehouse"
 
+# Folders that stash() has written for the job at hand, while one asks for their removal.
+_stashed: ContextVar[list[str] | None] = ContextVar("stashed", default=None)
+
 
 def build_session(app_name: str = "feedloom", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -79,5 +85,24 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/stash/{name}-{new_run_id()}"
+    if (made := _stashed.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def stashes_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``stash`` writes inside the block when the block ends, also after a failure.
+
+    What is used later must have been written elsewhere by then.
+    """
+    made: list[str] = []
+    token = _stashed.set(made)
+    try:
+        yield
+    finally:
+        _stashed.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

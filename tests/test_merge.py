@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import os
+import re
+
 import pytest
 
 import feeds
+from feedloom import jobs, session
+from feedloom.operators.merge import apply_deltas
 from feedloom.plans.loader import LoadRun
 from feedloom.sources.inbox import FeedInbox
 
@@ -111,3 +116,33 @@ def test_legacy_full_side_effect_and_value_inference(spark):
     # The failed snapshot still replaced the table; the all-digit column lost its leading zeros;
     # the last delta only inserts, so key 4 keeps its first value.
     assert table_rows(run) == [(3, "c"), (3, "d"), (4, "7"), (5, "10")]
+
+
+def test_small_delta_leaves_the_table_in_place(spark):
+    base = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (2, "b", 2), (None, "n", 0)], "id bigint, v string, w int")
+    rows = [(2, None, None, True, False, 1, True), (2, "x", 9, True, True, 2, False), (3, "c", None, True, False, 3, False),
+            (3, "d", 4, True, True, 4, True), (3, None, None, False, False, 5, True)]
+    deltas = spark.createDataFrame(rows, "id bigint, v string, w int, _has_v boolean, _has_w boolean, _seq long, _update boolean")
+    merged = apply_deltas(base, deltas, ["id"], ["id", "v", "w"])
+    assert sorted(map(tuple, merged.collect()), key=str) == [(1, "a", 1), (1, "a", 1), (2, None, 2), (3, "d", 4), (None, "n", 0)]
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin .*LeftOuter", plan) and not re.search(r"SortMergeJoin .*LeftOuter", plan)
+    inserted = apply_deltas(base, deltas, ["id"], ["id", "v", "w"], mode="ignore").collect()
+    assert sorted(map(tuple, inserted), key=str) == [(1, "a", 1), (1, "a", 1), (2, "b", 2), (3, "c", None), (None, "n", 0)]
+
+
+def test_loading_leaves_no_staging_data(spark, data_root):
+    folder = session.checkpoint_dir(spark).removeprefix("file:") + "/stash"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    ledger = jobs.load_inbox(spark, f"{data_root}/sf0.001")
+    assert ledger.count() > 0 and jobs.merge_upsert(spark, f"{data_root}/sf0.001").count() > 0
+    assert set(os.listdir(folder)) == before
+
+
+def test_staging_data_goes_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), session.stashes_removed(spark):
+        kept = session.stash(spark.range(3), "numbers")
+        path = kept.inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(path)
+        1 / 0
+    assert not os.path.exists(path)
