@@ -1,83 +1,114 @@
 """Finding license notices in documents.
 
-Overlapping runs of words, as long as a notice, are compared with all notices by MinHash: each of
-``BANDS`` hash functions keeps a run's smallest shingle hash, and a run is a candidate when one of them
-equals the notice's. A run with two thirds of its shingles in common is missed once in 6,000 times.
-Candidates are then checked on the shingles themselves.
-
-The smallest hash of a notice comes from one of its shingles, so only runs around these few shingles
-can be candidates; all others are passed over without hashing them again.
+The known notices are full license texts, the headers that files carry, and short wordings, in the
+folder ``notices``. Every run of words as long as a notice is compared with it by the shingles they
+share. Only shingles of notices are looked up, so that a document costs one pass over its words, and the
+best run is found by counting over places rather than by comparing runs one by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Notices by SPDX identifier, as authors write them under a text.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
 SHINGLE = 5
-BANDS = 8
 CONTAINED = 0.8
 
 
-def with_shingles(texts: DataFrame) -> DataFrame:
-    """``texts`` with ``shingles``: the hash of each five words in a row, in lower case without marks."""
-    given = [name for name in texts.columns if name != "shingles"]
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    starts = F.sequence(F.lit(1), F.size("__words") - (SHINGLE - 1))
-    shingles = F.when(F.size("__words") >= SHINGLE, F.transform(starts, lambda i: F.xxhash64(F.slice("__words", i, SHINGLE))))
-    return texts.withColumn("__words", words).select(*given, shingles.alias("shingles"))
+def known_notices() -> dict[str, str]:
+    """The notices of each license by SPDX identifier, parted by lines of ``%%``; each license has a file."""
+    folder = files("feedloom.llm") / "notices"
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8")
+            for file in sorted(folder.iterdir(), key=lambda file: file.name) if file.name.endswith(".txt")}
+
+
+def _words(text: Column) -> Column:
+    """The words of ``text`` in lower case without marks."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
+def _shingles(size: int, begins: list[str] | None = None) -> Column:
+    """For each place of array ``words`` the hash of ``size`` words from there on, fewer at the end.
+
+    Null at places where the first word is none of ``begins``.
+    """
+    def shingle(at: Column) -> Column:
+        own = F.xxhash64(F.slice("words", at, size))
+        return own if begins is None else F.when(F.get("words", at - 1).isin(begins), own)
 
+    return F.when(F.size("words") > 0, F.transform(F.sequence(F.lit(1), F.size("words")), shingle))
 
-def _smallest(shingles: Column, band: int) -> Column:
-    """The smallest hash of ``shingles`` under one of the hash functions, and the shingle it comes from."""
-    return F.array_min(F.transform(shingles, lambda h: F.struct(F.xxhash64(h, F.lit(band)).alias("low"), h.alias("from"))))
 
+def notices(spark: SparkSession, texts: dict[str, str]) -> DataFrame:
+    """One row per notice with words: ``license``, ``notice`` (its number there), ``words`` and ``shingles``.
 
-def notices(spark: SparkSession, texts: dict[str, str] = NOTICES) -> DataFrame:
-    """One row per notice: ``license``, its ``notice`` shingles, their ``lows`` per band, and ``marks``, where these come from."""
-    given = F.explode(F.array(*[F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in texts.items()]))
-    rows = with_shingles(spark.range(1).select(given.alias("notice")).select("notice.*")).where("shingles IS NOT NULL")
-    bands = F.array(*[_smallest(F.col("shingles"), band) for band in range(BANDS)])
-    return (rows.withColumn("bands", bands)
-            .select("license", F.array_distinct("shingles").alias("notice"), F.size("shingles").alias("length"),
-                    F.col("bands.low").alias("lows"), F.array_distinct("bands.from").alias("marks")))
+    ``length`` counts all shingles, ``size`` the distinct ones. A notice of fewer than five words is one shingle.
+    """
+    given = F.explode(F.array(*[F.struct(F.lit(name).alias("license"), F.lit(own).alias("texts")) for name, own in texts.items()]))
+    rows = (spark.range(1).select(given.alias("of")).select("of.license", F.posexplode(F.split("of.texts", "\n%%\n")).alias("notice", "text"))
+            .select("license", "notice", _words(F.col("text")).alias("words")).where(F.size("words") > 0))
+    length = F.greatest(F.size("words") - (SHINGLE - 1), F.lit(1))
+    rows = rows.withColumn("length", length)
+    # The size is never null, or else Spark would compute all of it again to filter nulls.
+    return (rows.withColumn("shingles", F.slice(_shingles(SHINGLE), F.lit(1), F.col("length")))
+            .withColumn("size", F.coalesce(F.size(F.array_distinct("shingles")), F.lit(0))))
 
 
-def find_notices(docs: DataFrame, texts: dict[str, str] = NOTICES) -> DataFrame:
+def find_notices(docs: DataFrame, texts: dict[str, str] | None = None) -> DataFrame:
     """The license notices in ``docs``: ``doc_id, license, word, contained``, one row per document and license.
 
-    ``contained`` is the largest share of the notice's shingles found in one run of words, at least
-    ``CONTAINED``, and ``word`` the place (from 0) of the first such run. Notices, and texts, of fewer than five
-    words are never found; null texts have none. Rows that share an id count as one document.
+    ``contained`` is the largest share of a notice's shingles found in one run of words as long as the
+    notice, at least ``CONTAINED``, and ``word`` the place (from 0) where the first such run begins to match.
+    Where notices of several licenses fit the same words, as those of two versions do, the one that
+    shares most with them counts. Rows that share an id count as one document; null texts have no notices.
+    """
+    known = notices(docs.sparkSession, known_notices() if texts is None else texts)
+    # The words that short notices begin with; notices come from the caller's memory, so they may be collected.
+    begins: dict[int, list[str]] = {}
+    for size, word in known.where(F.size("words") < SHINGLE).select(F.size("words"), F.get("words", F.lit(0))).distinct().collect():
+        begins.setdefault(size, []).append(word)
+    marks = known.select("notice", "license", "length", "size", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    short = [_shingles(size, sorted(own)) for size, own in sorted(begins.items())]
+    # Their number is a column of its own, or else all words would go along with each shingle.
+    split = docs.select("doc_id", F.xxhash64("text").alias("text"), _words(F.col("text")).alias("words")).withColumn("n", F.size("words"))
+    # The shingles are made in the generator itself: as a column they would be computed again to filter rows.
+    hits = (split.select("doc_id", "text", "n", F.posexplode(F.concat(_shingles(SHINGLE), *short)).alias("at", "shingle"))
+            .join(F.broadcast(marks), "shingle").withColumn("place", F.col("at") % F.col("n")))
+    return _one_per_license(_runs(hits))
+
+
+def _runs(hits: DataFrame) -> DataFrame:
+    """The best run of each stretch of a text where runs contain enough of a notice, with ``begin``, ``end`` and ``shared``.
+
+    A shingle counts for all runs that hold it, once each: for those that start after its last occurrence
+    before and up to its place. The sum over these ranges of starts gives what each run shares.
     """
-    # A few shingles per notice; the notices come from the caller's memory, so they may be broadcast.
-    known = notices(docs.sparkSession, texts).select("*", F.explode("marks").alias("mark")).drop("marks")
-    marks = [row["mark"] for row in known.select("mark").distinct().collect()]
-    # The places are found in the generator itself: as a column they would be computed again to filter rows.
-    places = F.array_compact(F.transform("shingles", lambda h, i: F.when(h.isin(marks), F.struct(h.alias("mark"), i.alias("place")))))
-    near = (with_shingles(docs.select("doc_id", "text")).select("doc_id", "shingles", F.inline(places))
-            .join(F.broadcast(known), "mark"))
-    # All runs as long as the notice that hold the mark, the last of a text being shorter.
-    first = F.greatest(F.col("place") - F.col("length") + 1, F.lit(0))
-    around = F.slice("shingles", first + 1, F.col("place") - first + F.col("length"))
-    runs = (near.select("doc_id", "license", "notice", "length", "lows", first.alias("first"), around.alias("around"),
-                        F.explode(F.sequence(F.lit(0), F.col("place") - first)).alias("at"))
-            .select("doc_id", "license", "notice", "lows", (F.col("first") + F.col("at")).alias("word"),
-                    F.slice("around", F.col("at") + 1, F.col("length")).alias("run")))
-    collides = F.lit(False)
-    for band in range(BANDS):
-        collides = collides | (_smallest(F.col("run"), band)["low"] == F.get("lows", F.lit(band)))
-    contained = F.size(F.array_intersect("run", "notice")) / F.size("notice")
-    return (runs.where(collides).withColumn("contained", contained).where(F.col("contained") >= CONTAINED)
-            .groupBy("doc_id", "license").agg(F.max(F.struct("contained", (-F.col("word")).alias("back"))).alias("best"))
+    notice = ["doc_id", "text", "license", "notice", "length", "size"]
+    before = F.coalesce(F.lag("place").over(Window.partitionBy(*notice, "shingle").orderBy("place")), F.lit(-1))
+    first = F.greatest(F.col("before") + 1, F.col("place") - F.col("length") + 1)
+    steps = F.inline(F.array(F.struct(first.alias("start"), F.lit(1).alias("step")),
+                             F.struct((F.col("place") + 1).alias("start"), F.lit(-1).alias("step"))))
+    by_start = Window.partitionBy(*notice).orderBy("start")
+    enough = F.col("shared") >= CONTAINED * F.col("size")
+    return (hits.withColumn("before", before).select(*notice, steps).groupBy(*notice, "start").agg(F.sum("step").alias("step"))
+            .withColumn("shared", F.sum("step").over(by_start)).withColumn("next", F.lead("start").over(by_start))
+            .withColumn("stretch", F.sum(F.when(enough, 0).otherwise(1)).over(by_start)).where(enough)
+            .groupBy(*notice, "stretch").agg(F.max(F.struct("shared", (-F.col("start")).alias("back"), "next")).alias("best"))
+            .select("doc_id", "text", "license", (F.col("best.next") - 1).alias("begin"),
+                    (F.col("length") - 1 - F.col("best.back")).alias("end"), F.col("best.shared").alias("shared"),
+                    (F.col("best.shared") / F.col("size")).alias("contained")))
+
+
+def _one_per_license(runs: DataFrame) -> DataFrame:
+    """The best of ``runs`` for each document and license, without those where another license's notice fits better."""
+    def fits_better(other: Column, own: Column) -> Column:
+        more = (other["shared"] > own["shared"]) | ((other["shared"] == own["shared"]) & (other["contained"] > own["contained"]))
+        return more & (other["license"] != own["license"]) & (other["begin"] <= own["end"]) & (own["begin"] <= other["end"])
+
+    fitting = F.filter("runs", lambda own: ~F.exists("runs", lambda other: fits_better(other, own)))
+    return (runs.groupBy("doc_id", "text").agg(F.collect_list(F.struct("license", "begin", "end", "shared", "contained")).alias("runs"))
+            .select("doc_id", F.inline(fitting)).groupBy("doc_id", "license")
+            .agg(F.max(F.struct("contained", (-F.col("begin")).alias("back"))).alias("best"))
             .select("doc_id", "license", (-F.col("best.back")).cast("long").alias("word"), F.col("best.contained").alias("contained")))

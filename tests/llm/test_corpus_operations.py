@@ -146,10 +146,40 @@ def test_fingerprints_and_next(docs):
 
 
 def test_license_notices(spark):
-    texts = [(i, f"some words before\n{notice.upper()} and after") for i, notice in enumerate(licenses.NOTICES.values())]
+    known = {name: own.split("\n%%\n") for name, own in licenses.known_notices().items()}
+    texts = [(i, f"some words before\n{own[0].upper()} and after") for i, own in enumerate(known.values())]
     texts += [(90, None), (91, ""), (92, "Released under the terms of nobody"), (93, "license " * 50)]
     found = licenses.find_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert {(r["doc_id"], r["license"], r["word"]) for r in found} == {(i, name, 3) for i, name in enumerate(licenses.NOTICES)}
+    assert {(r["doc_id"], r["license"], r["word"]) for r in found if r["contained"] == 1} >= {(i, name, 3) for i, name in enumerate(known)}
+    assert not [r for r in found if r["doc_id"] >= 90]
+
+
+def test_edited_and_embedded_license_notices(spark):
+    # Invented files around real license notices.
+    known = {name: own.split("\n%%\n") for name, own in licenses.known_notices().items()}
+    mit, bsd2, bsd3 = (known[name][0] for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"))
+    header = """ * This file is part of Frob. Frob is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by the Free Software
+ * Foundation; either version {} of the License, or (at your option) any later version."""
+    cases = [
+        ("All rights reserved.", {"LicenseRef-All-Rights-Reserved"}),
+        ("int x; // Copyright Ann. All rights reserved. Do not copy", {"LicenseRef-All-Rights-Reserved"}),
+        ("Frob is licensed under the MIT License, see below", {"MIT"}),
+        ("# SPDX-License-Identifier: MIT\nimport os", {"MIT"}),
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later", {"LGPL-2.1"}),
+        ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", {"MIT", "Apache-2.0"}),
+        ("word " * 300 + mit.replace("the Software without", "this Program without").replace("AUTHORS", "WRITERS") + " word" * 300, {"MIT"}),
+        ("\n".join("# " + line for line in bsd3.replace("the copyright holder nor", "Frob Inc. nor").splitlines()), {"BSD-3-Clause"}),
+        (bsd2, {"BSD-2-Clause"}),
+        (bsd2 + "\n\n" + "word " * 50 + mit, {"BSD-2-Clause", "MIT"}),
+        (header.format(2), {"GPL-2.0"}), (header.format(3), {"GPL-3.0"}),
+        (header.format("2.1").replace("General", "Lesser General"), {"LGPL-2.1"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        (known["GPL-2.0"][0], {"GPL-2.0"}),
+        ("Permission is hereby granted to enter the garden, all rights are reserved", set())]
+    found = licenses.find_notices(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")).collect()
+    assert [{r["license"] for r in found if r["doc_id"] == i} for i in range(len(cases))] == [want for _, want in cases]
+    assert {r["doc_id"]: r["word"] for r in found}[6] == 300
 
 
 def test_classifiers_learn_and_take_odd_rows(spark, docs):
