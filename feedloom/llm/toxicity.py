@@ -104,9 +104,12 @@ def _train(texts: list[str], y: np.ndarray) -> SubwordModel:
     for doc in filter(len, docs):
         frequency[np.unique(pieces_of(np.unique(doc))[0])] += 1
     common = (frequency >= LEAST_DOCUMENTS)[:, None]
-    runs = [np.stack([d[a:a + RUN] for a in _runs(len(d))]) for d in docs if len(d) >= RUN]
-    owner = np.repeat(np.flatnonzero([len(d) >= RUN for d in docs]), [len(r) for r in runs])
-    runs = np.concatenate(runs) if runs else np.zeros((0, RUN), np.int64)
+    # A text of fewer words is one shorter run; the places left over hold any word and weigh nothing.
+    parts = [(i, d[a:a + RUN]) for i, d in enumerate(docs) if len(d) for a in _runs(len(d))]
+    owner = np.array([i for i, _ in parts], np.int64)
+    runs = np.array([np.pad(part, (0, RUN - len(part))) for _, part in parts], np.int64).reshape(-1, RUN)
+    length = np.array([len(part) for _, part in parts], np.int64).reshape(-1, 1)
+    share = (np.arange(RUN) < length) / np.maximum(length, 1)
     vectors, softmax, offset = np.zeros((BUCKETS, WIDTH)), random.normal(0, 1, (WIDTH, 2)), np.zeros(2)
     squares = [np.full_like(p, 1e-8) for p in (vectors, softmax, offset)]
 
@@ -115,12 +118,13 @@ def _train(texts: list[str], y: np.ndarray) -> SubwordModel:
         label = y[owner[chosen]].astype(int)
         words, members = np.unique(runs[chosen], return_inverse=True)
         own, starts = pieces_of(words)
-        passage = (np.add.reduceat(vectors[own], starts) / size[words][:, None])[members.reshape(-1, RUN)].mean(axis=1)
+        by_member = (np.add.reduceat(vectors[own], starts) / size[words][:, None])[members.reshape(-1, RUN)]
+        passage = (by_member * share[chosen][:, :, None]).sum(axis=1)
         logits = passage @ softmax + offset
         p = np.exp(logits - logits.max(axis=1, keepdims=True))
         error = p / p.sum(axis=1, keepdims=True) - np.eye(2)[label]
         error *= (0.5 / np.maximum(np.bincount(label, minlength=2), 1))[label][:, None]
-        to_words = np.repeat(error @ softmax.T / RUN, RUN, axis=0)
+        to_words = np.repeat(error @ softmax.T, RUN, axis=0) * share[chosen].reshape(-1, 1)
         by_word = [np.bincount(members.ravel(), column, len(words)) / size[words] for column in to_words.T]
         by_piece = np.stack([np.bincount(own, np.repeat(column, size[words]), BUCKETS) for column in by_word], axis=1)
         slopes = common * by_piece, passage.T @ error, error.sum(axis=0)
@@ -139,7 +143,7 @@ def _train(texts: list[str], y: np.ndarray) -> SubwordModel:
         step(np.concatenate([drawn(toxic, 10_000), drawn(clean, 10_000)]))
     for _ in range(8):
         by_word = np.add.reduceat((vectors @ (softmax[:, 1] - softmax[:, 0]))[flat], begin) / size
-        order = np.lexsort((-by_word[runs].mean(axis=1), owner))
+        order = np.lexsort((-(by_word[runs] * share).sum(axis=1), owner))
         worst = order[np.concatenate([[True], np.diff(owner[order]) > 0])]
         for _ in range(4):
             step(np.concatenate([worst, drawn(clean, 5_000)]))

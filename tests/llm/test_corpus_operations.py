@@ -200,6 +200,15 @@ def test_classifiers_learn_and_take_odd_rows(spark, docs):
     assert classifier.fit(known, none).rules == [] and toxicity.fit(known, none).score("x") == 0.5
 
 
+def test_toxicity_learns_from_short_comments(spark):
+    # Made-up comments of at most six words; the insult is invented, too.
+    names = [row[1].split()[:5] for row in documents()[:60] if row[1]]
+    rows = [(i, " ".join(own[:1 + i % 5] + ["grumblesnark"] * (i % 2)), i % 2) for i, own in enumerate(names * 4)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(known, known.select("doc_id", "label"))
+    assert sum((model.score(text) > 0.5) == label for _, text, label in rows) > 0.97 * len(rows)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
