@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.ranks import numbered
+from feedloom.plans.loader import ranked
 from feedloom.session import checkpoint_dir
 
 # Random starts of the systematic sample that are tried for each source.
@@ -17,24 +18,24 @@ def source_targets(sources: DataFrame, weight: Column, most_copies: int = 3) ->
 
     Targets follow ``weight`` and add up to the words there are. None exceeds ``most_copies`` times its
     source's size; what is cut off goes to the other sources by weight, again and again until none is
-    above. Sorted by limit over weight, the sources at their limit come first, so the final level is
-    found in one pass over one row per source.
+    above. Each time only sums over all sources are needed, so no task has to see every source.
     """
-    limit = most_copies * F.col("source_size")
-    by_level = Window.orderBy("__level", "source_key")
-    after = by_level.rowsBetween(0, Window.unboundedFollowing)
-    everything = Window.partitionBy()
-    spare = F.sum("source_size").over(everything) - F.coalesce(
-        F.sum("__limit").over(by_level.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranked = (sources.withColumn("__weight", weight.cast("double")).withColumn("__limit", limit)
-              .withColumn("__level", F.col("__limit") / F.col("__weight"))
-              .withColumn("__open", spare / F.sum("__weight").over(after)))
-    # The first source that the level left for it and all later ones doesn't lift over its limit sets
-    # it; from there on that level only falls.
-    final = F.max(F.when(F.col("__open") <= F.col("__level"), F.col("__open"))).over(everything)
-    level = F.coalesce(final, F.max("__level").over(everything))
-    target = F.least(F.col("__limit").cast("double"), level * F.col("__weight"))
-    return ranked.withColumn("target", target).drop("__weight", "__limit", "__level", "__open")
+    sources = (sources.withColumn("__weight", weight.cast("double")).withColumn("__limit", most_copies * F.col("source_size"))
+               .withColumn("__level", F.col("__limit") / F.col("__weight")))
+    level, full = -1.0, -1
+    while True:
+        above = F.col("__level") > level
+        sums = sources.agg(F.sum("source_size").alias("words"), F.sum(F.when(~above, F.col("__limit"))).alias("cut"), F.count_if(~above).alias("full"),
+                           F.sum(F.when(above, F.col("__weight"))).alias("open"), F.max("__level").alias("highest")).first()
+        if sums["full"] == full:
+            break
+        full = sums["full"]
+        if sums["open"] is None:
+            level = sums["highest"] or 0.0
+            break
+        level = (sums["words"] - (sums["cut"] or 0)) / sums["open"]
+    target = F.least(F.col("__limit").cast("double"), F.lit(float(level)) * F.col("__weight"))
+    return sources.withColumn("target", target).drop("__weight", "__limit", "__level")
 
 
 def mix(docs: DataFrame, size: Column, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3,
@@ -54,8 +55,8 @@ def mix(docs: DataFrame, size: Column, weights: tuple[int, ...] = (1, 2, 3), mos
     checkpoint_dir(docs.sparkSession)
     levels = docs.groupBy("source_key", "size").agg(F.count("*").alias("__n")).checkpoint()
     sizes = levels.groupBy("source_key").agg(F.sum(F.col("size") * F.col("__n")).alias("source_size"))
-    turn = F.row_number().over(Window.orderBy(F.col("source_key") == "", "source_key")) - 1
-    weight = F.element_at(F.array(*map(F.lit, weights)), (turn % len(weights) + 1).cast("int"))
+    sizes = ranked(sizes, [F.col("source_key") == "", F.col("source_key")], "__rank")
+    weight = F.element_at(F.array(*map(F.lit, weights)), ((F.col("__rank") - 1) % len(weights) + 1).cast("int"))
     expected = F.least(F.try_divide("target", "source_size"), F.lit(float(most_copies)))
     targets = (source_targets(sizes.withColumn("__turn", weight), F.col("__turn"), most_copies)
                .withColumn("__expected", F.coalesce(expected, F.lit(0.0))))

@@ -113,6 +113,15 @@ def test_mixing(docs):
         assert abs(sum(r["copies"] * r["size"] for r in rows) - rows[0]["target"]) <= max(r["size"] for r in rows)
 
 
+def test_source_targets_need_no_task_with_all_sources(spark):
+    sizes = spark.range(0, 1000, 1, 4).select(F.col("id").cast("string").alias("source_key"), (F.col("id") ** 2).cast("long").alias("source_size"))
+    targets = mixing.source_targets(sizes, F.lit(1))
+    assert "SinglePartition" not in targets._jdf.queryExecution().toString()
+    rows = targets.collect()
+    assert sum(r["target"] for r in rows) == pytest.approx(sum(r["source_size"] for r in rows))
+    assert all(r["target"] <= 3 * r["source_size"] for r in rows)
+
+
 def test_language_model(docs):
     rows = {r["doc_id"]: r for r in language_model.score_texts(docs.where("doc_id IS NOT NULL").withColumn("own", F.col("doc_id") % 3 > 0), "own").collect()}
     texts = [(r[0], [*("".join(c.lower() if c.isascii() else c for c in r[1] or "").encode().split()), None]) for r in documents() if r[0] is not None]
