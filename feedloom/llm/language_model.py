@@ -2,8 +2,8 @@
 
 The probability of a word is that of its class times that of the word within its class. Classes are
 taken from the words' endings, which tell languages and word forms apart. A softmax over the classes
-reads hashed features of the words before: the last word, the last two, and a pair that skips the
-last word. Within a class, words follow their counts, with some of each count set aside
+reads hashed features of the words before: the last word, the classes of the last two, and those of the
+two before the last. Within a class, words follow their counts, with some of each count set aside
 for words never seen. The softmax is trained by gradient updates that every task makes on its own
 documents, averaged over all tasks; word counts travel between blocks of documents, never whole.
 """
