@@ -7,14 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import (classifier, language_model, licenses, mixing, packing, passages, rules, simhash, sketches,
-                          toxicity)
+from feedloom.llm import (alignment, classifier, identifiers, language_model, licenses, mixing, packing, passages, rules,
+                          simhash, sketches, toxicity)
 from feedloom.llm.words import word_count, words
 from feedloom.session import checkpoint_dir
 from feedloom.tables import load
 
 # The token ranks that documents are packed with, in the folder TOKENIZER_DIR.
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The piece model that its tokens are compared with, in the same folder.
+PIECES = "piece_bpe_32k.model"
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +126,27 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents").select("doc_id", "text", (~held_out(LANGUAGE_HELD_OUT)).alias("trains"))
     return (language_model.score_texts(docs, "trains")
             .select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail addresses, IP addresses, card numbers and phone numbers.
+
+    Counts and ``base_sha256`` cover identifiers of strict form; ``spans`` lists learned ones, too.
+    """
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias("n_" + kind)
+
+    strict = F.filter("spans", lambda s: ~s["learned"])
+    return (identifiers.find_identifiers(load(spark, data_dir, "documents"))
+            .select("doc_id", *map(count, identifiers.KINDS), F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of each document under two tokenizers lie over each other, with a digest of the groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(load(spark, data_dir, "documents"), os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
