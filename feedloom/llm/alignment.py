@@ -30,9 +30,9 @@ from feedloom.llm.packing import SPLIT
 from feedloom.session import stash
 
 # Documents are taken in chunks of about this many characters.
-CHUNK_CHARS = 4 << 20
+CHUNK_CHARS = 2 << 20
 # A worker forgets its aligned parts once they have so many characters in all.
-REMEMBERED_CHARS = 4 << 20
+REMEMBERED_CHARS = 2 << 20
 _UNEVEN_SPACES = re.compile(r"\s\s|\A\s|\s\Z")
 _BETWEEN_PARTS = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -48,6 +48,9 @@ class Tokenizers:
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
         self.bytes_a = dict(zip(ranks.values(), ranks))
         self.bytes_b = [self._piece_bytes(self._pieces.id_to_piece(i)) for i in range(self._pieces.get_piece_size())]
+        self.size_a = np.zeros(max(self.bytes_a) + 1, np.int64)
+        self.size_a[list(self.bytes_a)] = [len(token) for token in self.bytes_a.values()]
+        self.size_b = np.array([len(piece) for piece in self.bytes_b])
         if any(b" " in piece.lstrip(b" ") for piece in self.bytes_b):
             raise ValueError("the piece model has pieces that reach across a space")
 
@@ -112,8 +115,8 @@ class _Parts(dict):
     def __init__(self, tokenizers: Tokenizers):
         super().__init__()
         self.tokenizers, self.new, self.chars = tokenizers, [], 0
-        # Counts of tokens a, tokens b, groups and links; printed groups; the linked pairs.
-        self.counts, self.groups, self.pairs = np.zeros((0, 4), np.int64), [], []
+        # Counts of tokens a, tokens b, groups and links; printed groups; the linked pairs of all parts, one after the other.
+        self.counts, self.groups, self.pairs = np.zeros((0, 4), np.int64), [], np.zeros(0, np.int64)
 
     def __missing__(self, part: str) -> int:
         self.new.append(part)
@@ -128,20 +131,23 @@ class _Parts(dict):
         all_a, all_b = self.tokenizers.encode(self.new)
         n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (all_a, all_b))
         ids_a, ids_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (all_a, all_b))
-        size_a = np.fromiter((len(self.tokenizers.bytes_a[i]) for i in ids_a.tolist()), np.int64, len(ids_a))
-        size_b = np.fromiter((len(self.tokenizers.bytes_b[i]) for i in ids_b.tolist()), np.int64, len(ids_b))
-        group_a, group_b, link_a, link_b = overlapping(size_a, size_b)
+        group_a, group_b, link_a, link_b = overlapping(self.tokenizers.size_a[ids_a], self.tokenizers.size_b[ids_b])
         part_a = np.repeat(np.arange(len(n_a)), n_a)
-        opens = np.diff(group_a, prepend=-1) > 0
-        part_of_group = part_a[opens]
+        part_of_group = part_a[np.diff(group_a, prepend=-1) > 0]
         n_groups = np.bincount(part_of_group, minlength=len(n_a))
         n_links = np.bincount(part_a[link_a], minlength=len(n_a))
         printed = iter(_printed(ids_a, ids_b, group_a, group_b, np.diff(part_of_group, prepend=-1) > 0))
         self.groups += [next(printed) if n else "" for n in n_a.tolist()]
-        self.pairs += np.split((ids_b[link_b] << 32) + ids_a[link_a], np.cumsum(n_links)[:-1])
+        self.pairs = np.concatenate([self.pairs, (ids_b[link_b] << 32) + ids_a[link_a]])
         self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups, n_links], axis=1)])
         self.new = []
 
+    def pairs_of(self, parts: np.ndarray) -> np.ndarray:
+        """The linked pairs of ``parts``, one part after the other."""
+        n = self.counts[:, 3]
+        first, size = (np.cumsum(n) - n)[parts], n[parts]
+        return self.pairs[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
 
 @lru_cache(maxsize=1)
 def _tokenizers(ranks_path: str, pieces_path: str) -> Tokenizers:
@@ -154,17 +160,21 @@ def _split(text: str | None) -> list[str]:
     return _BETWEEN_PARTS.split(text) if _UNEVEN_SPACES.search(text) else text.split(" ")
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values, kind))
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values, pa.int32()))
+
+
+# One row a chunk: its distinct pairs with the number of their links, and all else as compressed Arrow tables.
+_CHUNK = pa.schema([("chunk", pa.int64()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())),
+                    ("docs", pa.binary()), ("parts", pa.binary())])
+_CHUNK_SQL = "chunk long, pairs array<long>, times array<long>, docs binary, parts binary"
 
 
-# One row a chunk: its documents, each a list of parts; its distinct parts, each a list of pairs; its distinct pairs.
-_CHUNK = pa.schema([
-    ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("docs", pa.list_(pa.list_(pa.int32()))),
-    ("groups", pa.list_(pa.string())), ("counts", pa.list_(pa.list_(pa.int32()))), ("links", pa.list_(pa.list_(pa.int32()))),
-    ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
-_CHUNK_SQL = ("chunk long, doc_ids array<long>, docs array<array<int>>, groups array<string>, counts array<array<int>>, "
-              "links array<array<int>>, pairs array<long>, times array<long>")
+def _packed(columns: dict[str, pa.Array]) -> bytes:
+    table, sink = pa.table(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _chunk(number: int, doc_ids: list, texts: list[str | None], known: _Parts) -> pa.RecordBatch:
@@ -173,23 +183,14 @@ def _chunk(number: int, doc_ids: list, texts: list[str | None], known: _Parts) -
     # A text with a part that either tokenizer alters has no tokens.
     docs = [parts if known.counts[parts, 0].all() else parts[:0] for parts in docs]
     parts, place, times = np.unique(np.concatenate(docs), return_inverse=True, return_counts=True)
-    parts, n_links = parts.astype(np.int64), known.counts[parts.astype(np.int64), 3]
-    linked = np.concatenate([np.zeros(0, np.int64), *(known.pairs[i] for i in parts.tolist())])
-    pairs, link = np.unique(linked, return_inverse=True)
-    pair_times = np.bincount(link, np.repeat(times, n_links), len(pairs)).astype(np.int64)
-    columns = [
-        pa.array([number], pa.int64()), pa.array([doc_ids], _CHUNK.field("doc_ids").type),
-        _lists_of(_lists(place, np.array([len(d) for d in docs]), pa.int32())),
-        pa.array([[known.groups[i] for i in parts.tolist()]], pa.list_(pa.string())),
-        _lists_of(_lists(known.counts[parts].ravel(), np.full(len(parts), 4), pa.int32())),
-        _lists_of(_lists(link, n_links, pa.int32())),
-        _lists_of(pa.array(pairs, pa.int64())), _lists_of(pa.array(pair_times, pa.int64()))]
-    return pa.RecordBatch.from_arrays(columns, schema=_CHUNK)
-
-
-def _lists_of(values: pa.Array) -> pa.Array:
-    """A column of one row that holds all ``values``."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    counts = known.counts[parts]
+    pairs, link = np.unique(known.pairs_of(parts), return_inverse=True)
+    pair_times = np.bincount(link, np.repeat(times, counts[:, 3]), len(pairs)).astype(np.int64)
+    doc_table = {"doc_id": pa.array(doc_ids, pa.int64()), "parts": _lists(place, np.array([len(d) for d in docs]))}
+    part_table = {"n_a": pa.array(counts[:, 0]), "n_b": pa.array(counts[:, 1]), "n_groups": pa.array(counts[:, 2]),
+                  "links": _lists(link, counts[:, 3]), "groups": pa.array([known.groups[i] for i in parts.tolist()], pa.string())}
+    row = {"chunk": number, "pairs": pairs, "times": pair_times, "docs": _packed(doc_table), "parts": _packed(part_table)}
+    return pa.RecordBatch.from_arrays([pa.array([row[field.name]], field.type) for field in _CHUNK], schema=_CHUNK)
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -201,20 +202,19 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _finished(chunk: pa.Table, found: pa.Table, result: pa.Schema) -> pa.Table:
     """The documents of a chunk, given the corpus-wide count of its pairs and whether it is their b's highest."""
-    row = {name: chunk[name].combine_chunks() for name in chunk.column_names}
-    pair_count, pair_best = (np.zeros(len(row["pairs"].flatten()), np.int64) for _ in range(2))
+    docs, parts = (pa.ipc.open_stream(chunk[name][0].as_py()).read_all().combine_chunks() for name in ("docs", "parts"))
     place = found["place"].to_numpy()
-    pair_count[place], pair_best[place] = found["count"].to_numpy(), found["best"].to_numpy()
-    links, docs = row["links"].flatten(), row["docs"].flatten()
-    link = links.flatten().to_numpy(zero_copy_only=False)
-    n_links = links.value_lengths().to_numpy(zero_copy_only=False)
-    parts = row["counts"].flatten().flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, 4)
-    parts = np.column_stack([parts, _sums(pair_best[link], n_links), _sums(pair_count[link], n_links)])
-    part, n_parts = docs.flatten().to_numpy(zero_copy_only=False), docs.value_lengths().to_numpy(zero_copy_only=False)
-    groups = row["groups"].flatten().to_pylist()
-    printed = [";".join(map(groups.__getitem__, own)) for own in docs.to_pylist()]
-    return pa.table([row["doc_ids"].flatten(), *(_sums(column[part], n_parts) for column in parts.T), pa.array(printed, pa.string())],
-                    schema=result)
+    pair_best, pair_count = np.zeros((2, len(place)), np.int64)
+    pair_best[place], pair_count[place] = found["best"].to_numpy(), found["count"].to_numpy()
+    links = parts["links"].combine_chunks()
+    link, n_links = links.flatten().to_numpy(), links.value_lengths().to_numpy()
+    figures = [parts["n_a"].to_numpy(), parts["n_b"].to_numpy(), parts["n_groups"].to_numpy(), n_links.astype(np.int64),
+               _sums(pair_best[link], n_links), _sums(pair_count[link], n_links)]
+    own = docs["parts"].combine_chunks()
+    part, n_parts = own.flatten().to_numpy(), own.value_lengths().to_numpy()
+    groups, ends = parts["groups"].to_pylist(), np.cumsum(n_parts).tolist()
+    printed = [";".join(map(groups.__getitem__, part[a:b].tolist())) for a, b in zip([0, *ends], ends)]
+    return pa.table([docs["doc_id"], *(_sums(figure[part], n_parts) for figure in figures), pa.array(printed, pa.string())], schema=result)
 
 
 def align(docs: DataFrame, ranks_path: str, pieces_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -254,5 +254,5 @@ def align(docs: DataFrame, ranks_path: str, pieces_path: str, chunk_chars: int =
     found = links.drop("times").join(counts, "pairs").select(F.col("chunk").alias("of_chunk"), "place", "count", "best")
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     result = pa.schema([("doc_id", pa.int64()), *((name, pa.int64()) for name in numbers), ("groups", pa.string())])
-    return made.drop("times").groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(
+    return made.select("chunk", "docs", "parts").groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(
         lambda chunk, own: _finished(chunk, own, result), f"doc_id long, {', '.join(n + ' long' for n in numbers)}, groups string")
