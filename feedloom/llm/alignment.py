@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,11 +71,15 @@ class Tokenizers:
         return all_a, all_b
 
 
-def overlapping(size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Groups and links of two rows of tokens that cover the same bytes, given each token's size in bytes.
+# What begins with an overlap of two tokens, going from left to right.
+NEW_A, NEW_B, NEW_GROUP = 1, 2, 4
 
-    Returns the group of every token of the first and of the second row, numbered from 0, and the
-    positions of the two tokens of every overlapping pair, from left to right.
+
+def overlaps(size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The overlapping pairs of two rows of tokens that cover the same bytes, given each token's size in bytes.
+
+    Returns the positions of both tokens of every pair, from left to right, and what begins with the pair as a sum
+    of ``NEW_A``, ``NEW_B`` and ``NEW_GROUP``.
     """
     end_a, end_b = np.cumsum(size_a), np.cumsum(size_b)
     n_bytes = int(end_a[-1]) if len(end_a) else 0
@@ -84,39 +89,38 @@ def overlapping(size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.
     # The token of either row that holds each byte.
     at_a, at_b = np.cumsum(ends, axis=1)
     # Tokens of the second row are numbered after those of the first. Where both rows end, the second's ends the group.
-    last_b = at_b[end_a - 1]
-    last_a = at_a[end_b - 1]
     own_b = np.arange(len(end_b)) + len(end_a)
-    next_token = np.concatenate([last_b + len(end_a), np.where(end_a[last_a] > end_b, last_a, own_b)])
+    last_a = at_a[end_b - 1]
+    next_token = np.concatenate([at_b[end_a - 1] + len(end_a), np.where(end_a[last_a] > end_b, last_a, own_b)])
     while (next_token != (farther := next_token[next_token])).any():
         next_token = farther
-    closes = np.zeros(len(next_token) + 1, np.int64)
-    closes[1:][own_b[next_token[own_b] == own_b]] = 1
-    group = np.cumsum(closes)[next_token]
-    return group[:len(end_a)], group[len(end_a):], at_a[link_end - 1], at_b[link_end - 1]
-
-
-def _printed(ids_a: np.ndarray, ids_b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, opens_part: np.ndarray) -> list[str]:
-    """The groups of each part as ``a1,a2|b1;a3|b2,b3``. ``opens_part`` marks the first groups of parts."""
-    def lead(group: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return np.where(np.diff(group, prepend=-1) > 0, first[group], ",")
-
-    before_a = lead(group_a, np.where(opens_part, "\n", ";"))
-    before_b = lead(group_b, np.full(len(opens_part), "|"))
-    order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+    link_a, link_b = at_a[link_end - 1], at_b[link_end - 1]
+    begins = [np.diff(column, prepend=-1) != 0 for column in (link_a, link_b, next_token[link_a])]
+    return link_a, link_b, begins[0] * NEW_A + begins[1] * NEW_B + begins[2] * NEW_GROUP
+
+
+def _printed(pairs: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> list[str]:
+    """The groups of each part as ``a1,a2|b1;a3|b2,b3``, from its overlapping pairs; ``sizes`` has their number."""
+    opens_part = np.zeros(len(pairs), bool)
+    opens_part[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+    group = np.cumsum(begins & NEW_GROUP > 0)
+    new_a, new_b = begins & NEW_A > 0, begins & NEW_B > 0
+    # Of each group, first all tokens a and then all tokens b.
+    order = np.argsort(np.concatenate([2 * group[new_a], 2 * group[new_b] + 1]), kind="stable")
+    before_a = np.where(opens_part, "\n", np.where(begins & NEW_GROUP, ";", ","))[new_a]
+    before_b = np.where(begins & NEW_GROUP, "|", ",")[new_b]
     marks = np.concatenate([before_a, before_b])[order].tolist()
-    ids = np.concatenate([ids_a, ids_b])[order].tolist()
+    ids = np.concatenate([pairs[new_a] & 0xFFFFFFFF, pairs[new_b] >> 32])[order].tolist()
     return "".join(chain.from_iterable(zip(marks, map(str, ids)))).split("\n")[1:]
 
 
 class _Parts(dict):
-    """Number of each known part of a text; what is known of part ``i`` stands at ``i`` in the lists."""
+    """Number of each known part of a text, and the overlapping pairs of ids of all parts, one part after the other."""
 
     def __init__(self, tokenizers: Tokenizers):
         super().__init__()
         self.tokenizers, self.new, self.chars = tokenizers, [], 0
-        # Counts of tokens a, tokens b, groups and links; printed groups; the linked pairs of all parts, one after the other.
-        self.counts, self.groups, self.pairs = np.zeros((0, 4), np.int64), [], np.zeros(0, np.int64)
+        self.n_links, self.pairs, self.begins = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8)
 
     def __missing__(self, part: str) -> int:
         self.new.append(part)
@@ -129,24 +133,18 @@ class _Parts(dict):
         if not self.new:
             return
         all_a, all_b = self.tokenizers.encode(self.new)
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (all_a, all_b))
         ids_a, ids_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (all_a, all_b))
-        group_a, group_b, link_a, link_b = overlapping(self.tokenizers.size_a[ids_a], self.tokenizers.size_b[ids_b])
-        part_a = np.repeat(np.arange(len(n_a)), n_a)
-        part_of_group = part_a[np.diff(group_a, prepend=-1) > 0]
-        n_groups = np.bincount(part_of_group, minlength=len(n_a))
-        n_links = np.bincount(part_a[link_a], minlength=len(n_a))
-        printed = iter(_printed(ids_a, ids_b, group_a, group_b, np.diff(part_of_group, prepend=-1) > 0))
-        self.groups += [next(printed) if n else "" for n in n_a.tolist()]
+        link_a, link_b, begins = overlaps(self.tokenizers.size_a[ids_a], self.tokenizers.size_b[ids_b])
+        part_a = np.repeat(np.arange(len(all_a)), np.fromiter(map(len, all_a), np.int64, len(all_a)))
+        self.n_links = np.concatenate([self.n_links, np.bincount(part_a[link_a], minlength=len(all_a))])
         self.pairs = np.concatenate([self.pairs, (ids_b[link_b] << 32) + ids_a[link_a]])
-        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups, n_links], axis=1)])
+        self.begins = np.concatenate([self.begins, begins.astype(np.uint8)])
         self.new = []
 
-    def pairs_of(self, parts: np.ndarray) -> np.ndarray:
-        """The linked pairs of ``parts``, one part after the other."""
-        n = self.counts[:, 3]
-        first, size = (np.cumsum(n) - n)[parts], n[parts]
-        return self.pairs[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
+    def links_of(self, parts: np.ndarray) -> np.ndarray:
+        """Where the pairs of ``parts`` stand, one part after the other."""
+        first, size = (np.cumsum(self.n_links) - self.n_links)[parts], self.n_links[parts]
+        return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 @lru_cache(maxsize=1)
@@ -160,37 +158,34 @@ def _split(text: str | None) -> list[str]:
     return _BETWEEN_PARTS.split(text) if _UNEVEN_SPACES.search(text) else text.split(" ")
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values, pa.int32()))
+# One row a chunk: its documents, its distinct pairs with the number of their links, and all else packed.
+_CHUNK = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("pairs", pa.list_(pa.int64())),
+                    ("times", pa.list_(pa.int64())), ("packed", pa.list_(pa.binary()))])
+_CHUNK_SQL = "chunk long, doc_ids array<long>, pairs array<long>, times array<long>, packed array<binary>"
 
 
-# One row a chunk: its distinct pairs with the number of their links, and all else as compressed Arrow tables.
-_CHUNK = pa.schema([("chunk", pa.int64()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())),
-                    ("docs", pa.binary()), ("parts", pa.binary())])
-_CHUNK_SQL = "chunk long, pairs array<long>, times array<long>, docs binary, parts binary"
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed; their first bytes come before all second ones, as those hardly vary."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
-def _packed(columns: dict[str, pa.Array]) -> bytes:
-    table, sink = pa.table(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+def _unpacked(content: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 def _chunk(number: int, doc_ids: list, texts: list[str | None], known: _Parts) -> pa.RecordBatch:
     docs = [np.fromiter(map(known.__getitem__, _split(text)), np.int64) for text in texts]
     known.align_new()
     # A text with a part that either tokenizer alters has no tokens.
-    docs = [parts if known.counts[parts, 0].all() else parts[:0] for parts in docs]
+    docs = [parts if known.n_links[parts].all() else parts[:0] for parts in docs]
     parts, place, times = np.unique(np.concatenate(docs), return_inverse=True, return_counts=True)
-    counts = known.counts[parts]
-    pairs, link = np.unique(known.pairs_of(parts), return_inverse=True)
-    pair_times = np.bincount(link, np.repeat(times, counts[:, 3]), len(pairs)).astype(np.int64)
-    doc_table = {"doc_id": pa.array(doc_ids, pa.int64()), "parts": _lists(place, np.array([len(d) for d in docs]))}
-    part_table = {"n_a": pa.array(counts[:, 0]), "n_b": pa.array(counts[:, 1]), "n_groups": pa.array(counts[:, 2]),
-                  "links": _lists(link, counts[:, 3]), "groups": pa.array([known.groups[i] for i in parts.tolist()], pa.string())}
-    row = {"chunk": number, "pairs": pairs, "times": pair_times, "docs": _packed(doc_table), "parts": _packed(part_table)}
-    return pa.RecordBatch.from_arrays([pa.array([row[field.name]], field.type) for field in _CHUNK], schema=_CHUNK)
+    links, n_links = known.links_of(parts), known.n_links[parts]
+    pairs, link = np.unique(known.pairs[links], return_inverse=True)
+    pair_times = np.bincount(link, np.repeat(times, n_links), len(pairs)).astype(np.int64)
+    packed = [_packed(x) for x in (np.array([len(parts) for parts in docs]), place, n_links, link, known.begins[links])]
+    row = [number, doc_ids, pairs, pair_times, packed]
+    return pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, _CHUNK)], schema=_CHUNK)
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -202,19 +197,16 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _finished(chunk: pa.Table, found: pa.Table, result: pa.Schema) -> pa.Table:
     """The documents of a chunk, given the corpus-wide count of its pairs and whether it is their b's highest."""
-    docs, parts = (pa.ipc.open_stream(chunk[name][0].as_py()).read_all().combine_chunks() for name in ("docs", "parts"))
+    pairs = chunk["pairs"].combine_chunks().flatten().to_numpy()
+    n_parts, part, n_links, link, begins = map(_unpacked, chunk["packed"][0].as_py())
     place = found["place"].to_numpy()
-    pair_best, pair_count = np.zeros((2, len(place)), np.int64)
-    pair_best[place], pair_count[place] = found["best"].to_numpy(), found["count"].to_numpy()
-    links = parts["links"].combine_chunks()
-    link, n_links = links.flatten().to_numpy(), links.value_lengths().to_numpy()
-    figures = [parts["n_a"].to_numpy(), parts["n_b"].to_numpy(), parts["n_groups"].to_numpy(), n_links.astype(np.int64),
-               _sums(pair_best[link], n_links), _sums(pair_count[link], n_links)]
-    own = docs["parts"].combine_chunks()
-    part, n_parts = own.flatten().to_numpy(), own.value_lengths().to_numpy()
-    groups, ends = parts["groups"].to_pylist(), np.cumsum(n_parts).tolist()
+    best, count = np.zeros((2, len(pairs)), np.int64)
+    best[place], count[place] = found["best"].to_numpy(), found["count"].to_numpy()
+    of_links = [begins & NEW_A > 0, begins & NEW_B > 0, begins & NEW_GROUP > 0, np.ones(len(link), np.int64), best[link], count[link]]
+    figures = [_sums(_sums(figure, n_links)[part], n_parts) for figure in of_links]
+    groups, ends = _printed(pairs[link], begins, n_links), np.cumsum(n_parts).tolist()
     printed = [";".join(map(groups.__getitem__, part[a:b].tolist())) for a, b in zip([0, *ends], ends)]
-    return pa.table([docs["doc_id"], *(_sums(figure[part], n_parts) for figure in figures), pa.array(printed, pa.string())], schema=result)
+    return pa.table([chunk["doc_ids"].combine_chunks().flatten(), *figures, pa.array(printed, pa.string())], schema=result)
 
 
 def align(docs: DataFrame, ranks_path: str, pieces_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -254,5 +246,5 @@ def align(docs: DataFrame, ranks_path: str, pieces_path: str, chunk_chars: int =
     found = links.drop("times").join(counts, "pairs").select(F.col("chunk").alias("of_chunk"), "place", "count", "best")
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     result = pa.schema([("doc_id", pa.int64()), *((name, pa.int64()) for name in numbers), ("groups", pa.string())])
-    return made.select("chunk", "docs", "parts").groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(
+    return made.drop("times").groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(
         lambda chunk, own: _finished(chunk, own, result), f"doc_id long, {', '.join(n + ' long' for n in numbers)}, groups string")
