@@ -15,7 +15,8 @@ from feedloom import tables
 from feedloom.operators import albums, approx, catalog, classify, feeds, graph, hierarchy, keys, links, names
 from feedloom.plans import ledger, loader, sinks, snapshots
 from feedloom.plans.loader import LoadRun
-from feedloom.session import new_run_id, stashes_removed
+from feedloom.plans.store import TableStore
+from feedloom.session import at_once, new_run_id, stashes_removed, warehouse_dir
 from feedloom.sources.inbox import FeedInbox
 from feedloom.streaming import arrivals, loader_stream
 
@@ -221,8 +222,7 @@ def load_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _apply(run: LoadRun) -> DataFrame:
     run_id = new_run_id()
-    for name in run.table_names():
-        sinks.write_version(run.table_after(name), name, run_id)
+    at_once([lambda name=name: sinks.write_version(run.table_after(name), name, run_id) for name in run.table_names()])
     ledger = sinks.write_version(run.ledger(), "load_ledger_run", run_id)
     sinks.append_rows(ledger, "load_ledger")
     return ledger
@@ -235,6 +235,16 @@ def load_inbox_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return _apply(_run(spark, data_dir, files))
 
 
+def load_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inbox week by week, each run going on from the tables and the ledger of the one before.
+
+    Returns every version that the runs made of a table: its week, rows and number of files.
+    """
+    store = TableStore(spark, f"{warehouse_dir(spark)}/weekly-{new_run_id()}", tables.load_catalog(spark, data_dir))
+    store.load_by_week(_t(spark, data_dir, "feed_files"), _t(spark, data_dir, "inbox_settings"))
+    return store.versions().select(F.col("period").alias("week_start"), "table_name", "version", "files", "rows", "is_current")
+
+
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier ledger rows plus the rows of a restarted run; new rows are appended, never rewritten."""
     history = _t(spark, data_dir, "load_history")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Timestamps in feeds and tables are UTC; AQE re-plans joins and
@@ -106,3 +108,10 @@ def stashes_removed(spark: SparkSession) -> Iterator[None]:
         for path in made:
             folder = spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def at_once(steps: list[Callable[[], object]]) -> list:
+    """Run independent steps side by side and return their results, so that small Spark jobs don't wait for each other."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(step)) for step in steps]
+        return [step.result() for step in running]
