@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import tables
-from feedloom.operators import albums, approx, catalog, classify, feeds, graph, hierarchy, keys, links, names
-from feedloom.plans import ledger, loader, sinks, snapshots
+from feedloom.operators import albums, approx, catalog, classify, entities, feeds, graph, hierarchy, keys, links, names
+from feedloom.plans import audit, history, ledger, loader, repair, sinks, snapshots
 from feedloom.plans.loader import LoadRun
 from feedloom.plans.store import TableStore
 from feedloom.session import at_once, new_run_id, stashes_removed, warehouse_dir
@@ -277,6 +277,60 @@ def artist_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-02-15 00
     return _run(spark, data_dir, files, only="artist").table_after("artist")
 
 
+def artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every artist with the period in which it was valid, written as a table."""
+    with stashes_removed(spark):
+        return sinks.write_version(history.table_history(_run(spark, data_dir, only="artist"), "artist"), "artist_history")
+
+
+def _tables_after(run: LoadRun) -> dict[str, DataFrame]:
+    """All tables as the run leaves them, written as new versions."""
+    names, run_id = run.table_names(), new_run_id()
+    written = at_once([lambda name=name: sinks.write_version(run.table_after(name), name, run_id) for name in names])
+    return dict(zip(names, written))
+
+
+def load_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which references between the catalog tables the load broke or mended."""
+    with stashes_removed(spark):
+        return audit.reference_check(tables.load_catalog(spark, data_dir), _tables_after(_run(spark, data_dir)))
+
+
+def inbox_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog values on which the feeds of different inboxes disagree."""
+    with stashes_removed(spark):
+        return sinks.write_version(audit.inbox_disagreements(_run(spark, data_dir)), "inbox_disagreements")
+
+
+def failed_feeds_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feeds whose last load attempt failed, why, and whether they must be delivered again."""
+    return audit.feeds_to_resend(inbox(spark, data_dir).inventory(), _t(spark, data_dir, "load_history"))
+
+
+def repair_failed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write corrected copies of the feeds that failed on bad records into a new folder of the warehouse."""
+    with stashes_removed(spark):
+        folder = f"{warehouse_dir(spark)}/corrected_feeds/{new_run_id()}"
+        return sinks.write_version(repair.corrected_feeds(_run(spark, data_dir), folder), "repair_failed_feeds")
+
+
+def catalog_change_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inbox and write feeds that bring a copy of the old catalog to the new state."""
+    with stashes_removed(spark):
+        run = _run(spark, data_dir)
+        folder = f"{warehouse_dir(spark)}/change_feeds/{new_run_id()}"
+        return sinks.write_version(repair.change_feeds(run, _tables_after(run), folder), "catalog_change_feeds")
+
+
+def merge_duplicate_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge entries that stand for the same artist; writes the tables with only the kept entries."""
+    artist, links, album = (_t(spark, data_dir, name) for name in ("artist", "genre_artist", "album"))
+    kept, run_id = sinks.write_version(entities.kept_artists(artist, links), "kept_artists"), new_run_id()
+    merged = entities.merged_tables(kept, artist, links, album)
+    at_once([lambda name=name: sinks.write_version(merged[name], f"merged_{name}", run_id) for name in merged])
+    return entities.merge_report(kept, links, album)
+
+
 def load_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist table replaced by its newest loadable snapshot, written as a new table version."""
     with stashes_removed(spark):

@@ -42,6 +42,11 @@ def _normalise_newlines(text):
     return F.regexp_replace(text, "\r\n?", "\n")
 
 
+def framed_text(piece):
+    """A record's text: the piece between two record delimiters with plain line feeds and without a leading one."""
+    return _strip_leading_lf(_normalise_newlines(piece))
+
+
 INVENTORY_SQL = """
 SELECT path, regexp_extract(path, '[^/]*$', 0) AS table_name, length, modification_time
 FROM feed_files

@@ -150,8 +150,11 @@ def is_blank(text: str) -> bool:
     return text.strip() == ""
 
 
-def load(folder: str):
-    """Return (tables, ledger): tables as name -> (columns, rows), ledger as dict rows."""
+def load(folder: str, as_of: dt.datetime | None = None):
+    """Return (tables, ledger): tables as name -> (columns, rows), ledger as dict rows.
+
+    With ``as_of``, files stamped later are left out.
+    """
     files = pq.read_table(f"{folder}/feed_files.parquet").to_pylist()
     settings = pq.read_table(f"{folder}/inbox_settings.parquet").to_pylist()
     tables = {}
@@ -162,6 +165,7 @@ def load(folder: str):
     keys = {"artist": ["artist_id"], "genre": ["genre_id"], "genre_artist": ["genre_id", "artist_id"],
             "album": ["album_id"]}
     listed = [f for f in files if not f["path"].rsplit("/", 1)[1].startswith((".", "_"))]
+    listed = [f for f in listed if as_of is None or f["modification_time"].replace(tzinfo=None) <= as_of]
     listed.sort(key=lambda f: (f["modification_time"], f["path"].encode()))
     ledger = []
     for f in listed:
