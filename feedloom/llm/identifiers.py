@@ -178,8 +178,9 @@ def _vouched(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     known = (graph.where("strict").groupBy("pattern", "kind").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_IDENTIFIERS)
              .select("pattern", "kind"))
     # Patterns that couldn't be trusted even if all strings after them were identifiers are out from the start.
+    totals = stash(_pattern_counts(docs, known), "pattern-counts")
     hopeful = (graph.join(known, ["pattern", "kind"]).groupBy("pattern", "kind").agg(F.sum("times").alias("times"))
-               .join(_pattern_counts(docs, known), "pattern").where(F.col("times") >= TRUSTED * (F.col("total") + 1)))
+               .join(totals, "pattern").where(F.col("times") >= TRUSTED * (F.col("total") + 1)))
     graph = graph.join(hopeful.drop("times"), ["pattern", "kind"]).checkpoint()
     scored = graph.where("strict").select("seen", "kind", F.lit(1.0).alias("score")).distinct()
     found = None
