@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedloom import tables
 from feedloom.operators import albums, approx, catalog, classify, entities, feeds, graph, hierarchy, keys, links, names
 from feedloom.plans import audit, history, ledger, loader, repair, sinks, snapshots
+from feedloom.plans.database import Database, column_report, load_database
 from feedloom.plans.loader import LoadRun
 from feedloom.plans.store import TableStore
 from feedloom.session import at_once, new_run_id, stashes_removed, warehouse_dir
@@ -433,29 +434,36 @@ def placeholder_artist_classifier(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # Declared types of the artist table in the relational database.
-ARTIST_SQL_TYPES = [("artist_id", "BIGINT"), ("name", "VARCHAR(1000)"), ("is_actual_artist", "INTEGER"),
-                    ("view_url", "VARCHAR(1000)")]
+ARTIST_SQL_TYPES = {"artist_id": "BIGINT", "name": "VARCHAR(1000)", "is_actual_artist": "INTEGER", "view_url": "VARCHAR(1000)"}
 
 JDBC_URL_CONF = "spark.feedloom.jdbc.url"
 
 
-def load_jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the loaded artist table to a relational database and read it back.
-
-    The database is named by ``spark.feedloom.jdbc.url``; a local session without it uses an
-    embedded in-memory Derby database that only this process sees.
-    """
+def _database(spark: SparkSession) -> Database:
+    """The database named by ``spark.feedloom.jdbc.url``; a local session without it gets an embedded in-memory one
+    that only this process sees."""
     url = spark.conf.get(JDBC_URL_CONF, None)
     if not url:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {JDBC_URL_CONF} to the target database")
         url = f"jdbc:derby:memory:feedloom_{new_run_id()};create=true"
-    artist = _run(spark, data_dir, only="artist").table_after("artist")
-    sinks.write_jdbc(artist, url, "artist", ARTIST_SQL_TYPES, ["artist_id"])
-    back = sinks.read_jdbc(spark, url, "ARTIST")
-    return back.select(*[back[c.upper()].cast(t).alias(c) for c, t in
-                         [("artist_id", "bigint"), ("name", "string"), ("is_actual_artist", "int"),
-                          ("view_url", "string")]])
+    return Database(spark, url)
+
+
+def load_jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the loaded artist table to a relational database and read it back."""
+    database = _database(spark)
+    with stashes_removed(spark):
+        database.replace("artist", _run(spark, data_dir, only="artist").table_after("artist"), ARTIST_SQL_TYPES, ["artist_id"])
+    return database.read("artist")
+
+
+def load_inbox_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole inbox into a relational database; reports the columns of all tables as read back from it."""
+    database = _database(spark)
+    with stashes_removed(spark):
+        load_database(_run(spark, data_dir), database)
+    return column_report({name: database.read(name) for name in database.table_names()})
 
 
 # --- streaming -------------------------------------------------------------------------------

@@ -55,7 +55,7 @@ def apply_deltas(base: DataFrame, deltas: DataFrame, keys: list[str], columns: l
     values = [c for c in columns if c not in keys]
     if mode is not None:
         deltas = deltas.withColumn(UPDATE, F.lit(mode == "update"))
-    changes = fl_session.stash(_changes(deltas, keys, values), "changes")
+    changes = fl_session.stash(changes_by_key(deltas, keys, columns), "changes")
     changed_keys = ["_key_" + k for k in keys]
     same_key = F.lit(True)
     for k in keys:
@@ -74,9 +74,9 @@ def apply_deltas(base: DataFrame, deltas: DataFrame, keys: list[str], columns: l
     return kept.unionByName(added)
 
 
-def _changes(deltas: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+def changes_by_key(deltas: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """One row per key: each column's first value, and its last one from an updating row that lists it."""
-    found = []
+    found, values = [], [c for c in columns if c not in keys]
     for c in values:
         sets = F.col(UPDATE) & F.col(has(c))
         found += [F.min_by(c, SEQ).alias("_first_" + c),

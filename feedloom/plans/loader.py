@@ -186,7 +186,7 @@ class LoadRun:
                 .groupBy("table_name")
                 .agg(F.max_by(F.struct("seq", "columns", "db_types", "primary_keys"), "seq").alias("h")))
         rows = last.select("table_name", F.col("h.seq").alias("seq"), F.col("h.columns").alias("columns"),
-                           F.transform("h.db_types", T.spark_type_name).alias("types"),
+                           F.transform("h.db_types", T.spark_type_name).alias("types"), F.col("h.db_types").alias("declared"),
                            F.col("h.primary_keys").alias("keys")).collect()
         return {r["table_name"]: r.asDict() for r in rows}
 
@@ -209,21 +209,23 @@ class LoadRun:
         staged = self.inbox.staged.join(files, "path")
         return M.typed_rows(staged, schema, extra=["path", M.SEQ, M.UPDATE, "segment", "is_full"])
 
-    def table_after(self, name: str) -> DataFrame:
-        """Table ``name`` after the run: last snapshot (or the given table) plus later deltas."""
+    def base_and_deltas(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """What table ``name`` is made of: its last snapshot or the given table, and the typed rows of later deltas."""
         schema = self.schema_of(name)
-        columns = schema.fieldNames()
         files = self.finished.where(F.col("table_name") == name).withColumnRenamed("seq", M.SEQ)
         snap = self.snapshots.get(name)
         if snap is None:
             base = self.tables[name]
             deltas = files.where(~F.col("is_full"))
         else:
-            base = self._file_rows(name, files.where(F.col(M.SEQ) == snap["seq"])).select(*columns)
+            base = self._file_rows(name, files.where(F.col(M.SEQ) == snap["seq"]))
             deltas = files.where(F.col(M.SEQ) > snap["seq"])
-        delta_rows = self._file_rows(name, deltas)
-        typed = base.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return M.apply_deltas(typed, delta_rows, self.keys_of(name), columns)
+        return base.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), self._file_rows(name, deltas)
+
+    def table_after(self, name: str) -> DataFrame:
+        """Table ``name`` after the run: last snapshot (or the given table) plus later deltas."""
+        base, deltas = self.base_and_deltas(name)
+        return M.apply_deltas(base, deltas, self.keys_of(name), base.columns)
 
     # ------------------------------------------------------------------------------------------
     # Ledger

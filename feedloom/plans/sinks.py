@@ -1,4 +1,4 @@
-"""Writing tables: versioned Parquet folders in the warehouse, the append-only ledger, and JDBC.
+"""Writing tables: versioned Parquet folders in the warehouse and the append-only ledger.
 
 A table is never overwritten in place: each write goes to a new folder under
 ``<warehouse>/<table>/v=<run id>`` and readers take the folder they are given. A failed job
@@ -8,7 +8,6 @@ leaves the previous version untouched, and a lost executor only repeats its own
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom import session as fl_session
 
@@ -32,60 +31,3 @@ def append_rows(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("append").parquet(location)
     return spark.read.parquet(location)
 
-
-def _jdbc_execute(spark: SparkSession, url: str, statements: list[str], properties: dict[str, str]) -> None:
-    """Run DDL statements on the database over one JDBC connection opened by the Spark driver."""
-    jvm = spark.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for k, v in properties.items():
-        props.setProperty(k, v)
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
-    try:
-        stmt = conn.createStatement()
-        for sql in statements:
-            try:
-                stmt.execute(sql)
-            except Exception:
-                if not sql.startswith("DROP "):
-                    raise
-        stmt.close()
-    finally:
-        conn.close()
-
-
-def write_jdbc(df: DataFrame, url: str, table: str, column_types: list[tuple[str, str]], key: list[str],
-               batch_size: int = 1000, properties: dict[str, str] | None = None) -> None:
-    """Create or replace database table ``table`` with declared column types and a primary key,
-    then insert ``df`` in batches of ``batch_size`` rows from the executors.
-
-    The key is checked in Spark first, so a duplicate or null key fails before the table is
-    touched. The table is created by DDL (Spark's JDBC writer cannot declare keys) and filled
-    in append mode, so the declared types and the key survive.
-    """
-    props = dict(properties or {})
-    bad = df.groupBy(*key).count().where(
-        (F.col("count") > 1) | F.greatest(*[F.col(k).isNull() for k in key], F.lit(False)))
-    if bad.limit(1).count():
-        raise ValueError(f"key {key} is not unique and non-null; {table} left untouched")
-    cols = ", ".join(f"{name} {sql_type}" + (" NOT NULL" if name in key else "") for name, sql_type in column_types)
-    staging = f"{table}_staging_{fl_session.new_run_id()}"
-    _jdbc_execute(df.sparkSession, url, [f"DROP TABLE {table}",
-                                         f"CREATE TABLE {table} ({cols}, PRIMARY KEY ({', '.join(key)}))"], props)
-    # Executors insert into a staging table in the writer's default column types (some dialects
-    # bind string nulls in a type the declared columns refuse); the database then converts the
-    # rows into the declared table in one statement and the staging table is dropped.
-    (df.select(*[name for name, _ in column_types]).write.format("jdbc")
-     .option("url", url).option("dbtable", staging)
-     .option("batchsize", str(batch_size))
-     .options(**props)
-     .mode("overwrite").save())
-    names = ", ".join(name for name, _ in column_types)
-    casts = ", ".join(f"CAST(\"{name}\" AS {sql_type})" for name, sql_type in column_types)
-    try:
-        _jdbc_execute(df.sparkSession, url, [f"INSERT INTO {table} ({names}) SELECT {casts} FROM {staging}"], props)
-    finally:
-        _jdbc_execute(df.sparkSession, url, [f"DROP TABLE {staging}"], props)
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {})).load()
