@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # Texts are taken in slices of about this many bytes, which bounds the arrays that a task holds.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
