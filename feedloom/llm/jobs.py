@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import (alignment, classifier, identifiers, language_model, licenses, mixing, packing, passages, rules,
-                          simhash, sketches, toxicity)
+                          simhash, toxicity)
 from feedloom.llm.words import word_count, words
 from feedloom.session import checkpoint_dir
 from feedloom.tables import load
@@ -56,25 +56,6 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.judge(docs)
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited form of it, and how alike they are.
-
-    The edited form ends in the beginning of the next document instead of its own last third.
-    """
-    docs = load(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = sketches.with_next(sketches.with_sketch(docs, "text", "sketch"), ["text", "sketch"])
-    n_chars = F.length("text")
-    third = F.floor(n_chars / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - third), F.substring("next_text", F.lit(1), third))
-    docs = docs.select("doc_id", n_chars.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
-    docs = docs.withColumn("edited_sha256", F.sha2("edited", 256))
-    return (sketches.with_sketch(docs, "edited", "edited_sketch")
-            .select("doc_id", "n_chars", "edited_sha256", sketches.printed("sketch").alias("fingerprint"),
-                    sketches.printed("edited_sketch").alias("edited_fingerprint"),
-                    sketches.likeness("sketch", "edited_sketch").alias("near_edited"),
-                    sketches.likeness("sketch", "next_sketch").alias("near_next")))
-
-
 # Which documents are held out when a model is fitted on labelled documents: (divisor, remainder).
 QUALITY_HELD_OUT = (5, 0)
 TOXICITY_HELD_OUT = (4, 2)
