@@ -1,15 +1,18 @@
-"""Scoring texts with a maximum-entropy language model whose memory doesn't grow with the corpus.
+"""Scoring texts with a maximum-entropy language model on the words before each word.
 
 The probability of a word is that of its class times that of the word within its class. Classes are
-taken from the words' endings, which tell languages and word forms apart. A softmax over the classes
-reads hashed features of the words before: the last word, the classes of the last two, and those of the
-two before the last. Within a class, words follow their counts, with some of each count set aside
-for words never seen. The softmax is trained by gradient updates that every task makes on its own
-documents, averaged over all tasks; word counts travel between blocks of documents, never whole.
+taken from the words' endings, which tell languages and word forms apart; a softmax chooses among them.
+Within a class the word is found by a path of forks, each a softmax of two that starts from the
+words' counts on either side. All these choices read the same features: the last word, the last two
+words, and the word before the last, hashed into a table of weights that grows with the number of
+training words. Words that no fork parts follow their counts, with some of each count set aside for
+words never seen. The weights are trained by gradient updates that every task makes on its own documents,
+averaged over all tasks; word counts travel between blocks of documents, never whole.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,9 +28,12 @@ from feedloom.session import checkpoint_dir
 # Class 0 is the end of a text; a word's class is kept in the low bits of its key.
 CLASS_BITS = 5
 CLASSES = 1 << CLASS_BITS
-ROWS = 4096
+# Forks on the path to a word within its class; each path ends in a leaf of one or a few words.
+DEPTH = 10
 FEATURES = 3
 BATCH = 32_768
+# Small corpora are read in smaller batches, so that this many gradient steps are made at least.
+STEPS = 100
 TRAIN = "__train"
 _MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 
@@ -48,79 +54,164 @@ def tokens(arrays: WordArrays) -> Tokens:
     return Tokens(np.insert(keys, arrays.first[1:], np.uint64(0)), arrays.first + np.arange(len(arrays.first)))
 
 
-def features(text: Tokens) -> np.ndarray:
-    """For each token the weight rows of its features, all from tokens before it in its text."""
+def contexts(text: Tokens) -> np.ndarray:
+    """For each feature (rows) the hashed value at each token, all from tokens before it in its text."""
     place = np.arange(len(text.keys)) - np.repeat(text.first[:-1], np.diff(text.first))
 
-    def before(values: np.ndarray, steps: int) -> np.ndarray:
-        moved = np.zeros(len(values), np.int64)
-        moved[steps:] = values[:-steps]
-        return np.where(place >= steps, moved, 0)
+    def before(steps: int) -> np.ndarray:
+        moved = np.zeros(len(text.keys), np.uint64)
+        moved[steps:] = text.keys[:-steps]
+        return np.where(place >= steps, moved, np.uint64(steps))
 
-    kind = (text.keys & np.uint64(CLASSES - 1)).astype(np.int64)
-    one, two, three = (before(kind, steps) for steps in range(1, 4))
-    word = before((text.keys >> np.uint64(CLASS_BITS)).astype(np.int64) % ROWS, 1)
-    return np.stack([word, ROWS + one * CLASSES + two, 2 * ROWS + two * CLASSES + three], axis=1)
+    one, two = before(1), mixed(before(2))
+    return np.stack([mixed(one), mixed(one + two), two])
 
 
-def class_odds(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unnormalised class probabilities, a row per token, and the sum of each row."""
-    score = weights.take(rows[:, 0], axis=0)
-    for feature in range(1, FEATURES):
-        score += weights.take(rows[:, feature], axis=0)
-    score += weights[-1]
-    odds = np.exp(np.clip(score, -40, 40, out=score), out=score)
-    return odds, odds @ np.ones(CLASSES, np.float32)
+def leaves(keys: np.ndarray) -> np.ndarray:
+    """The leaf where each word's path ends: its class, then one bit for each fork."""
+    return ((keys & np.uint64(CLASSES - 1)) << np.uint64(DEPTH) | keys >> np.uint64(64 - DEPTH)).astype(np.int64)
 
 
-def updated(weights: np.ndarray, squares: np.ndarray, text: Tokens, rate: float = 0.15) -> None:
+class Vocabulary(NamedTuple):
+    """What is known of all training words.
+
+    ``words`` and ``distinct`` count them by class; ``aside`` is set aside of each count, and ``mass`` is
+    what remains of the counts in each leaf. The path to leaf ``i`` takes the forks ``fork[first[i]:first[i + 1]]``,
+    to the right where ``right`` is 1. ``odds`` is each fork's log ratio of counts, right to left.
+    """
+
+    words: np.ndarray
+    distinct: np.ndarray
+    aside: float
+    mass: np.ndarray
+    first: np.ndarray
+    fork: np.ndarray
+    right: np.ndarray
+    odds: np.ndarray
+
+
+def vocabulary(leaf: np.ndarray, counts: np.ndarray) -> Vocabulary:
+    """From the leaves in use and, a column for each, their words, distinct words, and words seen once and twice."""
+    words, distinct = np.zeros((2, CLASSES << DEPTH), np.int64)
+    words[leaf], distinct[leaf] = counts[:2]
+    once, twice = counts[2:].sum(axis=1)
+    aside = float((once + 0.5) / (once + 2 * twice + 1))
+    mass = words - aside * distinct
+    # Below fork i of a class lie i * 2 and i * 2 + 1; the top is 1 and the leaves come last.
+    below = np.zeros((CLASSES, 2 << DEPTH))
+    below[:, 1 << DEPTH:] = mass.reshape(CLASSES, -1)
+    for level in reversed(range(DEPTH)):
+        below[:, 1 << level:2 << level] = below[:, 2 << level:4 << level].reshape(CLASSES, -1, 2).sum(axis=2)
+    sides = below.reshape(-1, 2)
+    parts = (sides > 0).all(axis=1)
+    odds = np.zeros(len(sides), np.float32)
+    odds[parts] = np.log(sides[parts, 1] / sides[parts, 0])
+    used = np.flatnonzero(mass)
+    kind, end = used >> DEPTH << DEPTH, used & (1 << DEPTH) - 1 | 1 << DEPTH
+    forks = np.stack([kind | end >> step for step in range(1, DEPTH + 1)], axis=1)
+    right = np.stack([end >> step & 1 for step in range(DEPTH)], axis=1)
+    n_forks = np.zeros(len(mass) + 1, np.int64)
+    n_forks[used + 1] = parts[forks].sum(axis=1)
+    return Vocabulary(words.reshape(CLASSES, -1).sum(axis=1), distinct.reshape(CLASSES, -1).sum(axis=1), aside, mass,
+                      np.cumsum(n_forks), forks[parts[forks]], right[parts[forks]].astype(np.float32), odds)
+
+
+class Weights:
+    """A table of weights: one for each feature value and fork, then a row of all classes for each feature value.
+
+    Feature values share weights where their hashes meet. The table grows with the cube root of the
+    training words, so that it fits in memory for any corpus.
+    """
+
+    def __init__(self, n_words: int, value: float = 0):
+        self.bits = 12 + round(math.log2(max(n_words, 1)) / 3)
+        n_forks, self.n_values = 1 << self.bits, 1 << self.bits - 6
+        self.table = np.full((n_forks // CLASSES + FEATURES * self.n_values + 1, CLASSES), value, np.float32)
+        self.forks, self.classes = self.table[:n_forks // CLASSES].reshape(-1), self.table[n_forks // CLASSES:]
+
+    def class_rows(self, context: np.ndarray) -> np.ndarray:
+        """For each feature (rows) where the class weights of each token are."""
+        return (context >> np.uint64(70 - self.bits)).astype(np.int64) + self.n_values * np.arange(FEATURES)[:, None]
+
+    def class_odds(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unnormalised class probabilities, a row per token, and the sum of each row."""
+        score = self.classes.take(rows[0], axis=0)
+        for row in rows[1:]:
+            score += self.classes.take(row, axis=0)
+        score += self.classes[-1]
+        odds = np.exp(np.clip(score, -40, 40, out=score), out=score)
+        return odds, odds @ np.ones(CLASSES, np.float32)
+
+    def paths(self, context: np.ndarray, leaf: np.ndarray, known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All forks on the paths to ``leaf``: token, places of the weights, log odds of going right, and whether it does."""
+        n_forks = known.first[leaf + 1] - known.first[leaf]
+        token = np.repeat(np.arange(len(leaf)), n_forks)
+        at = np.arange(len(token)) + np.repeat(known.first[leaf] - np.cumsum(n_forks) + n_forks, n_forks)
+        fork = known.fork[at]
+        code = _FORK_CODES[fork]
+        places = np.stack([(feature[token] + code >> np.uint64(64 - self.bits)).astype(np.int64) for feature in context])
+        score = known.odds[fork]
+        for place in places:
+            score += self.forks[place]
+        return token, places, np.clip(score, -40, 40, out=score), known.right[at]
+
+
+_FORK_CODES = mixed(np.arange(1, (CLASSES << DEPTH) + 1, dtype=np.uint64) << np.uint64(20))
+
+
+def updated(weights: Weights, squares: Weights, text: Tokens, known: Vocabulary, rate: float = 0.15) -> None:
     """Adaptive gradient steps over ``text`` in batches; changes ``weights`` and ``squares`` in place."""
-    rows, kind = features(text), (text.keys & np.uint64(CLASSES - 1)).astype(np.int64)
-    for at in range(0, len(kind), BATCH):
-        own, label = rows[at:at + BATCH], kind[at:at + BATCH]
-        slope, total = class_odds(weights, own)
+    context, leaf = contexts(text), leaves(text.keys)
+    batch = min(BATCH, 1 + int(known.words.sum()) // STEPS)
+    for at in range(0, len(leaf), batch):
+        own, goal = context[:, at:at + batch], leaf[at:at + batch]
+        rows = weights.class_rows(own)
+        slope, total = weights.class_odds(rows)
         slope /= total[:, None]
-        slope[np.arange(len(label)), label] -= 1
-        for column in own.T:
-            order = np.argsort(column.astype(np.int16), kind="stable")
+        slope[np.arange(len(goal)), goal >> DEPTH] -= 1
+        for column in rows:
+            order = np.lexsort([(column >> part & 0xFFFF).astype(np.uint16) for part in (0, 16)])
             row = column[order]
             begin = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
             step = np.add.reduceat(slope.take(order, axis=0), begin)
             row = row[begin]
-            squares[row] += step ** 2
-            weights[row] -= rate * step / np.sqrt(squares[row])
+            squares.classes[row] += step ** 2
+            weights.classes[row] -= rate * step / np.sqrt(squares.classes[row])
         step = slope.sum(axis=0)
-        squares[-1] += step ** 2
-        weights[-1] -= rate * step / np.sqrt(squares[-1])
-
+        squares.classes[-1] += step ** 2
+        weights.classes[-1] -= rate * step / np.sqrt(squares.classes[-1])
 
-WEIGHTS = (FEATURES * ROWS + 1, CLASSES)
+        _, places, score, right = weights.paths(own, goal, known)
+        slope = 1 / (1 + np.exp(-score)) - right
+        step = np.bincount(places.ravel(), np.tile(slope, FEATURES), len(weights.forks)).astype(np.float32)
+        squares.forks += step ** 2
+        weights.forks -= rate * step / np.sqrt(squares.forks)
 
 
-def train(docs: DataFrame) -> np.ndarray:
-    """The class weights learned from all of ``docs``, each text read once.
+def train(docs: DataFrame, known: Vocabulary) -> Weights:
+    """The weights learned from all of ``docs``, each text read once.
 
-    Every task takes gradient steps over its own documents. Spark then averages each feature's weights
-    over the tasks that met it, by how often they did.
+    Every task takes gradient steps over its own documents, about as many words as there are weights to
+    send. Spark then averages each weight over the tasks, by the squared gradients that they met.
     """
+    n_words = int(known.words.sum())
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares = np.zeros(WEIGHTS, np.float32), np.full(WEIGHTS, 1e-6, np.float32)
-        met = np.zeros(len(weights), np.int64)
+        weights, squares = Weights(n_words), Weights(n_words, 1e-6)
         for batch in batches:
             for _, arrays in sliced(batch["text"], lower=True):
-                text = tokens(arrays)
-                updated(weights, squares, text)
-                met += np.bincount(features(text).ravel(), minlength=len(weights))
-                met[-1] += len(text.keys)
-        row = np.flatnonzero(met)
-        yield pa.RecordBatch.from_arrays([pa.array(row, pa.int32()), pa.array(met[row]), pa.FixedSizeListArray.from_arrays(
-            pa.array(weights[row].ravel()), CLASSES).cast(pa.list_(pa.float32()))], ["row", "met", "weights"])
-
-    learned = docs.select("text").mapInArrow(learn, "row int, met long, weights array<float>")
-    total = [F.sum(F.col("weights")[i] * F.col("met")) / F.sum("met") for i in range(CLASSES)]
-    weights = np.zeros(WEIGHTS, np.float32)
-    for row in learned.groupBy("row").agg(F.array(*total).alias("weights")).collect():
-        weights[row["row"]] = row["weights"]
+                updated(weights, squares, tokens(arrays), shared.value)
+        row = np.flatnonzero(weights.table.any(axis=1))
+        values = [pa.FixedSizeListArray.from_arrays(pa.array(x.table[row].ravel()), CLASSES).cast(pa.list_(pa.float32()))
+                  for x in (weights, squares)]
+        yield pa.RecordBatch.from_arrays([pa.array(row, pa.int32()), *values], ["row", "weights", "squares"])
+
+    weights = Weights(n_words)
+    learned = docs.select("text").coalesce(1 + n_words // weights.table.size).mapInArrow(learn, "row int, weights array<float>, squares array<float>")
+    means = [F.sum(F.col("weights")[i] * F.col("squares")[i]) / F.sum(F.col("squares")[i]) for i in range(CLASSES)]
+    found = learned.groupBy("row").agg(F.array(*means).cast("array<float>").alias("weights")).toArrow()
+    weights.table[found["row"].to_numpy()] = found["weights"].combine_chunks().flatten().to_numpy().reshape(-1, CLASSES)
     return weights
 
 
@@ -141,38 +232,33 @@ def _send_counts(table: pa.Table, n_blocks: int) -> Iterator[dict]:
     return messages(table[BLOCK][0].as_py(), n_blocks, keys, np.bincount(place, np.concatenate(counted), len(keys)))
 
 
-TOTALS = "block int, bucket int, counts binary, statistics array<long>"
-TOTALS_ARROW = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("counts", pa.binary()), ("statistics", pa.list_(pa.int64()))])
+TOTALS = "block int, bucket int, counts binary, leaf int, words long, n_distinct long, once long, twice long"
+TOTALS_ARROW = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("counts", pa.binary()), ("leaf", pa.int32()),
+                          *((name, pa.int64()) for name in ("words", "n_distinct", "once", "twice"))])
 
 
 def _totals(table: pa.Table) -> pa.Table:
-    """For each block the corpus counts of the keys it sent, in their order; and statistics of the range.
+    """For each block the corpus counts of the keys it sent, in their order; and for each leaf what it holds.
 
-    The statistics are the words and the distinct words of each class, and how many occur once and twice.
+    A leaf has its words, distinct words, and how many occur once and twice.
     """
     sent, counts = unpacked(table["keys"]), unpacked(table["counts"], np.uint32)
     keys, place = np.unique(np.concatenate(sent), return_inverse=True)
     total = np.bincount(place, np.concatenate(counts), len(keys)).astype(np.int64)
-    kind, seen = (keys & np.uint64(CLASSES - 1)).astype(np.int64), total > 0
-    statistics = [*np.bincount(kind, total, CLASSES), *np.bincount(kind[seen], minlength=CLASSES), (total == 1).sum(), (total == 2).sum()]
-    bucket = table["bucket"][0].as_py()
-    rows = [{"block": -1, "bucket": bucket, "counts": None, "statistics": [int(x) for x in statistics]}]
-    at = 0
-    for block, own in zip(table["block"].to_pylist(), sent):
-        rows.append({"block": block, "bucket": bucket, "counts": total[place[at:at + len(own)]].tobytes(), "statistics": None})
-        at += len(own)
-    return pa.Table.from_pylist(rows, TOTALS_ARROW)
-
-
-class Vocabulary(NamedTuple):
-    """What is known of all training words: words and distinct words by class, and what is set aside of each count."""
-
-    words: np.ndarray
-    distinct: np.ndarray
-    aside: float
-
-
-def _scored(table: pa.Table, totals: pa.Table, weights: np.ndarray, known: Vocabulary) -> pa.Table:
+    ends = np.cumsum([len(own) for own in sent])
+    answers = {"block": table["block"], "bucket": table["bucket"],
+               "counts": pa.array([total[own].tobytes() for own in np.split(place, ends[:-1])], pa.binary())}
+    seen = total[total > 0]
+    leaf, place = np.unique(leaves(keys[total > 0]), return_inverse=True)
+    held = [np.bincount(place, x, len(leaf)).astype(np.int64) for x in (seen, seen > 0, seen == 1, seen == 2)]
+    held = {"leaf": leaf, **dict(zip(TOTALS_ARROW.names[4:], held))}
+    return pa.concat_tables([
+        pa.table({name: part[name] if name in part else pa.nulls(len(next(iter(part.values()))), kind)
+                  for name, kind in zip(TOTALS_ARROW.names, TOTALS_ARROW.types)}).cast(TOTALS_ARROW)
+        for part in (answers, held)])
+
+
+def _scored(table: pa.Table, totals: pa.Table, weights: Weights, known: Vocabulary) -> pa.Table:
     parts = list(_keys(table))
     keys = np.unique(np.concatenate([text.keys for _, text in parts]))
     counts = np.concatenate(unpacked(totals.sort_by("bucket")["counts"], np.int64))
@@ -181,15 +267,18 @@ def _scored(table: pa.Table, totals: pa.Table, weights: np.ndarray, known: Vocab
     columns = [[], [], [], []]
     for _, text in parts:
         count = counts[np.searchsorted(keys, text.keys)]
-        kind = (text.keys & np.uint64(CLASSES - 1)).astype(np.int64)
-        rows = features(text)
+        leaf, context = leaves(text.keys), contexts(text)
         model = np.empty(len(count))
         for at in range(0, len(count), BATCH):
             part = slice(at, at + BATCH)
-            odds, total = class_odds(weights, rows[part])
-            own, seen = kind[part], count[part]
-            inside = odds[np.arange(len(own)), own] * (np.maximum(seen, 1) - known.aside) / np.maximum(known.words[own], 1)
-            model[part] = np.log10(np.where(seen > 0, inside, odds @ unseen) / total)
+            own, seen = leaf[part], count[part]
+            odds, total = weights.class_odds(weights.class_rows(context[:, part]))
+            token, _, score, right = weights.paths(context[:, part], own, known)
+            path = np.bincount(token, -np.log1p(np.exp(np.where(right > 0, -score, score))), len(own))
+            kind = own >> DEPTH
+            inside = (np.maximum(seen, 1) - known.aside) / np.where(seen > 0, known.mass[own], 1) * (1 - unseen[kind])
+            known_word = odds[np.arange(len(own)), kind] * np.exp(path) * inside
+            model[part] = np.log10(np.where(seen > 0, known_word, odds @ unseen) / total)
         base = np.log10((count + 0.5) / (n + 0.5 * (v + 1)))
         for column, values in zip(columns, (np.ones(len(count), np.int64), (count > 0).astype(np.int64), base, model)):
             column.append(np.add.reduceat(values, text.first[:-1]))
@@ -211,12 +300,10 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
     blocks, n_blocks = in_blocks(docs, 16 << 20)
     totals = (from_blocks(blocks, lambda table: _send_counts(table, n_blocks))
               .groupBy("bucket").applyInArrow(_totals, TOTALS).checkpoint())
-    statistics = (totals.where("block = -1").select(F.posexplode("statistics").alias("at", "n"))
-                  .groupBy("at").agg(F.sum("n").alias("n")).orderBy("at").collect())
-    found = np.array([r["n"] for r in statistics] or [0] * (2 * CLASSES + 2), np.int64)
-    once, twice = found[-2:]
-    known = Vocabulary(found[:CLASSES], found[CLASSES:-2], float((once + 0.5) / (once + 2 * twice + 1)))
-    weights = docs.sparkSession.sparkContext.broadcast(train(docs.where(TRAIN)))
-    return blocks.groupBy(BLOCK).cogroup(totals.where("block >= 0").groupBy("block")).applyInArrow(
-        lambda texts, counts: _scored(texts, counts, weights.value, known),
+    names = TOTALS_ARROW.names[4:]
+    held = totals.where("leaf IS NOT NULL").groupBy("leaf").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    known = vocabulary(held["leaf"].to_numpy(), np.stack([held[name].to_numpy() for name in names]))
+    model = docs.sparkSession.sparkContext.broadcast((train(docs.where(TRAIN), known), known))
+    return blocks.groupBy(BLOCK).cogroup(totals.where("block IS NOT NULL").groupBy("block")).applyInArrow(
+        lambda texts, counts: _scored(texts, counts, *model.value),
         "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

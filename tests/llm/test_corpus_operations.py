@@ -7,6 +7,7 @@ import math
 import os
 import zlib
 
+import numpy as np
 import pytest
 import xxhash
 from corpus import SCHEMA, documents
@@ -134,6 +135,30 @@ def test_language_model(docs):
         assert got["base_score"] == pytest.approx(base) and got["score"] < 0
 
 
+def test_language_model_tells_words_of_one_class_apart(spark):
+    # Invented phrases: all words after the first end alike, so they share a class, and are equally frequent.
+    pairs = [("red", "lamping"), ("blue", "tarning"), ("old", "moxing"), ("new", "geling")]
+    texts = [(i, " ".join(" ".join(pairs[(i * 7 + j * j) % 4]) for j in range(40)), True) for i in range(400)]
+    asked = [(1000 + 4 * i + j, f"{pairs[i][0]} {pairs[j][1]}", False) for i in range(4) for j in range(4)]
+    rows = language_model.score_texts(spark.createDataFrame(texts + asked, "doc_id long, text string, own boolean"), "own").collect()
+    score = {r["doc_id"]: r["score"] for r in rows}
+    for i in range(4):
+        assert all(score[1000 + 5 * i] > score[1000 + 4 * i + j] + 0.5 for j in range(4) if j != i)
+
+
+def test_language_model_paths_share_out_each_class():
+    draw = np.random.default_rng(3)
+    leaf = np.unique(draw.integers(0, language_model.CLASSES << language_model.DEPTH, 3000))
+    words = draw.integers(1, 90, len(leaf))
+    known = language_model.vocabulary(leaf, np.stack([words, np.ones_like(words), words == 1, words == 2]))
+    weights = language_model.Weights(1000)
+    weights.forks[:] = draw.normal(size=len(weights.forks))
+    context = np.repeat(draw.integers(0, 1 << 63, (language_model.FEATURES, 1), dtype=np.uint64), len(leaf), axis=1)
+    token, _, score, right = weights.paths(context, leaf, known)
+    path = np.exp(np.bincount(token, -np.log1p(np.exp(np.where(right > 0, -score, score))), len(leaf)))
+    assert np.bincount(leaf >> language_model.DEPTH, path) == pytest.approx(np.ones(language_model.CLASSES), abs=1e-4)
+
+
 def test_statistics_and_votes(docs):
     judged = {r["doc_id"]: r for r in rules.judge(docs).collect()}
     for doc_id, text, *_ in documents():
