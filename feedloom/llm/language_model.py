@@ -31,7 +31,9 @@ CLASSES = 1 << CLASS_BITS
 # Forks on the path to a word within its class; each path ends in a leaf of one or a few words.
 DEPTH = 10
 FEATURES = 3
-BATCH = 32_768
+BATCH = 49_152
+# Log odds of a choice that only goes one way.
+CERTAIN = 40
 # Small corpora are read in smaller batches, so that this many gradient steps are made at least.
 STEPS = 100
 TRAIN = "__train"
@@ -76,16 +78,15 @@ class Vocabulary(NamedTuple):
     """What is known of all training words.
 
     ``words`` and ``distinct`` count them by class; ``aside`` is set aside of each count, and ``mass`` is
-    what remains of the counts in each leaf. The path to leaf ``i`` takes the forks ``fork[first[i]:first[i + 1]]``,
-    to the right where ``right`` is 1. ``odds`` is each fork's log ratio of counts, right to left.
+    what remains of the counts in each leaf. For each step (rows) of the path to each leaf, ``code`` stands for
+    the fork, ``right`` is 1 where the path goes right, and ``odds`` is the log ratio of counts, right to left.
     """
 
     words: np.ndarray
     distinct: np.ndarray
     aside: float
     mass: np.ndarray
-    first: np.ndarray
-    fork: np.ndarray
+    code: np.ndarray
     right: np.ndarray
     odds: np.ndarray
 
@@ -103,17 +104,14 @@ def vocabulary(leaf: np.ndarray, counts: np.ndarray) -> Vocabulary:
     for level in reversed(range(DEPTH)):
         below[:, 1 << level:2 << level] = below[:, 2 << level:4 << level].reshape(CLASSES, -1, 2).sum(axis=2)
     sides = below.reshape(-1, 2)
-    parts = (sides > 0).all(axis=1)
-    odds = np.zeros(len(sides), np.float32)
-    odds[parts] = np.log(sides[parts, 1] / sides[parts, 0])
-    used = np.flatnonzero(mass)
-    kind, end = used >> DEPTH << DEPTH, used & (1 << DEPTH) - 1 | 1 << DEPTH
-    forks = np.stack([kind | end >> step for step in range(1, DEPTH + 1)], axis=1)
-    right = np.stack([end >> step & 1 for step in range(DEPTH)], axis=1)
-    n_forks = np.zeros(len(mass) + 1, np.int64)
-    n_forks[used + 1] = parts[forks].sum(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        odds = np.clip(np.nan_to_num(np.log(sides[:, 1] / sides[:, 0])), -CERTAIN, CERTAIN).astype(np.float32)
+    leaf = np.arange(len(mass))
+    kind, end = leaf >> DEPTH << DEPTH, leaf & (1 << DEPTH) - 1 | 1 << DEPTH
+    fork = np.stack([kind | end >> step for step in range(1, DEPTH + 1)])
+    right = np.stack([end >> step & 1 for step in range(DEPTH)]).astype(np.float32)
     return Vocabulary(words.reshape(CLASSES, -1).sum(axis=1), distinct.reshape(CLASSES, -1).sum(axis=1), aside, mass,
-                      np.cumsum(n_forks), forks[parts[forks]], right[parts[forks]].astype(np.float32), odds)
+                      mixed((fork + 1).astype(np.uint64) << np.uint64(20)), right, odds[fork])
 
 
 class Weights:
@@ -142,21 +140,14 @@ class Weights:
         odds = np.exp(np.clip(score, -40, 40, out=score), out=score)
         return odds, odds @ np.ones(CLASSES, np.float32)
 
-    def paths(self, context: np.ndarray, leaf: np.ndarray, known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All forks on the paths to ``leaf``: token, places of the weights, log odds of going right, and whether it does."""
-        n_forks = known.first[leaf + 1] - known.first[leaf]
-        token = np.repeat(np.arange(len(leaf)), n_forks)
-        at = np.arange(len(token)) + np.repeat(known.first[leaf] - np.cumsum(n_forks) + n_forks, n_forks)
-        fork = known.fork[at]
-        code = _FORK_CODES[fork]
-        places = np.stack([(feature[token] + code >> np.uint64(64 - self.bits)).astype(np.int64) for feature in context])
-        score = known.odds[fork]
-        for place in places:
-            score += self.forks[place]
-        return token, places, np.clip(score, -40, 40, out=score), known.right[at]
-
-
-_FORK_CODES = mixed(np.arange(1, (CLASSES << DEPTH) + 1, dtype=np.uint64) << np.uint64(20))
+    def paths(self, context: np.ndarray, leaf: np.ndarray, known: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each step of the paths to ``leaf``: places of the weights, odds of going the other way, and whether it goes right."""
+        for code, odds, right in zip(known.code, known.odds, known.right):
+            places = (context + code[leaf] >> np.uint64(64 - self.bits)).view(np.int64)
+            score, goes_right = odds[leaf], right[leaf]
+            for place in places:
+                score += self.forks.take(place)
+            yield places, np.exp(np.clip(score * (1 - 2 * goes_right), -CERTAIN, CERTAIN)), goes_right
 
 
 def updated(weights: Weights, squares: Weights, text: Tokens, known: Vocabulary, rate: float = 0.15) -> None:
@@ -170,7 +161,7 @@ def updated(weights: Weights, squares: Weights, text: Tokens, known: Vocabulary,
         slope /= total[:, None]
         slope[np.arange(len(goal)), goal >> DEPTH] -= 1
         for column in rows:
-            order = np.lexsort([(column >> part & 0xFFFF).astype(np.uint16) for part in (0, 16)])
+            order = np.lexsort([(column - column.min() >> part & 0xFFFF).astype(np.uint16) for part in range(0, weights.bits - 6, 16)])
             row = column[order]
             begin = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
             step = np.add.reduceat(slope.take(order, axis=0), begin)
@@ -181,18 +172,22 @@ def updated(weights: Weights, squares: Weights, text: Tokens, known: Vocabulary,
         squares.classes[-1] += step ** 2
         weights.classes[-1] -= rate * step / np.sqrt(squares.classes[-1])
 
-        _, places, score, right = weights.paths(own, goal, known)
-        slope = 1 / (1 + np.exp(-score)) - right
-        step = np.bincount(places.ravel(), np.tile(slope, FEATURES), len(weights.forks)).astype(np.float32)
-        squares.forks += step ** 2
-        weights.forks -= rate * step / np.sqrt(squares.forks)
+        places, slopes = [], []
+        for place, other, right in weights.paths(own, goal, known):
+            places.append(place.ravel())
+            slopes.append(np.tile((1 - 2 * right) * other / (1 + other), FEATURES))
+        step = np.bincount(np.concatenate(places), np.concatenate(slopes), len(weights.forks)).astype(np.float32)
+        squares.forks += step * step
+        step /= np.sqrt(squares.forks)
+        step *= rate
+        weights.forks -= step
 
 
 def train(docs: DataFrame, known: Vocabulary) -> Weights:
     """The weights learned from all of ``docs``, each text read once.
 
-    Every task takes gradient steps over its own documents, about as many words as there are weights to
-    send. Spark then averages each weight over the tasks, by the squared gradients that they met.
+    Every task takes gradient steps over its own documents, about two words for each weight that it
+    sends. Spark then averages each weight over the tasks, by the squared gradients that they met.
     """
     n_words = int(known.words.sum())
     shared = docs.sparkSession.sparkContext.broadcast(known)
@@ -208,9 +203,9 @@ def train(docs: DataFrame, known: Vocabulary) -> Weights:
         yield pa.RecordBatch.from_arrays([pa.array(row, pa.int32()), *values], ["row", "weights", "squares"])
 
     weights = Weights(n_words)
-    learned = docs.select("text").coalesce(1 + n_words // weights.table.size).mapInArrow(learn, "row int, weights array<float>, squares array<float>")
+    learned = docs.select("text").coalesce(1 + n_words // (2 * weights.table.size)).mapInArrow(learn, "row int, weights array<float>, squares array<float>")
     means = [F.sum(F.col("weights")[i] * F.col("squares")[i]) / F.sum(F.col("squares")[i]) for i in range(CLASSES)]
-    found = learned.groupBy("row").agg(F.array(*means).cast("array<float>").alias("weights")).toArrow()
+    found = learned.repartition("row").groupBy("row").agg(F.array(*means).cast("array<float>").alias("weights")).toArrow()
     weights.table[found["row"].to_numpy()] = found["weights"].combine_chunks().flatten().to_numpy().reshape(-1, CLASSES)
     return weights
 
@@ -273,11 +268,12 @@ def _scored(table: pa.Table, totals: pa.Table, weights: Weights, known: Vocabula
             part = slice(at, at + BATCH)
             own, seen = leaf[part], count[part]
             odds, total = weights.class_odds(weights.class_rows(context[:, part]))
-            token, _, score, right = weights.paths(context[:, part], own, known)
-            path = np.bincount(token, -np.log1p(np.exp(np.where(right > 0, -score, score))), len(own))
+            against = np.ones(len(own))
+            for _, other, _ in weights.paths(context[:, part], own, known):
+                against *= 1 + other
             kind = own >> DEPTH
             inside = (np.maximum(seen, 1) - known.aside) / np.where(seen > 0, known.mass[own], 1) * (1 - unseen[kind])
-            known_word = odds[np.arange(len(own)), kind] * np.exp(path) * inside
+            known_word = odds[np.arange(len(own)), kind] / against * inside
             model[part] = np.log10(np.where(seen > 0, known_word, odds @ unseen) / total)
         base = np.log10((count + 0.5) / (n + 0.5 * (v + 1)))
         for column, values in zip(columns, (np.ones(len(count), np.int64), (count > 0).astype(np.int64), base, model)):

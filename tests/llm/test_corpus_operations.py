@@ -154,8 +154,7 @@ def test_language_model_paths_share_out_each_class():
     weights = language_model.Weights(1000)
     weights.forks[:] = draw.normal(size=len(weights.forks))
     context = np.repeat(draw.integers(0, 1 << 63, (language_model.FEATURES, 1), dtype=np.uint64), len(leaf), axis=1)
-    token, _, score, right = weights.paths(context, leaf, known)
-    path = np.exp(np.bincount(token, -np.log1p(np.exp(np.where(right > 0, -score, score))), len(leaf)))
+    path = 1 / np.prod([1 + other for _, other, _ in weights.paths(context, leaf, known)], axis=0)
     assert np.bincount(leaf >> language_model.DEPTH, path) == pytest.approx(np.ones(language_model.CLASSES), abs=1e-4)
 
 
