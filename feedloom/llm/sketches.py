@@ -46,7 +46,9 @@ def _reach(sketch: Column) -> Column:
 def likeness(a: str, b: str) -> Column:
     """The share of the smaller text's shingles that the larger has, 0 to 1, from two fingerprint columns.
 
-    Two texts without words are alike (1), one with and one without are not (0).
+    Two texts without words are alike (1), one with and one without are not (0). Against a long text, only the
+    hashes below the fixed share count. A text of fewer than about 16 shingles may have none there; the result
+    is then 0 even if the long text contains it.
     """
     reach = F.least(_reach(F.col(a)), _reach(F.col(b)))
     mine, other = (F.filter(x, lambda h: h <= reach) for x in (a, b))
