@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 import os
+import random
 import zlib
 
 import numpy as np
@@ -215,6 +216,35 @@ def test_edited_and_embedded_license_notices(spark):
     assert {r["doc_id"]: r["word"] for r in found}[6] == 300
 
 
+def test_retrieval_misses_no_notice(spark):
+    # Invented notices of 2 to 150 words; documents hold them with words changed, added or cut.
+    draw = random.Random(8)
+    own = {f"n{i}": [f"w{draw.randrange(10 ** 6)}" for _ in range(2 + i * i // 10)] for i in range(39)}
+    texts = []
+    for name in [*own] * 3:
+        words = list(own[name])
+        for _ in range(draw.choice([0, 1, 1, 2, 3])):
+            at = draw.choice([0, len(words) - 1, draw.randrange(len(words))])
+            words[at:at + draw.randrange(2)] = ["changed"] * draw.randrange(2)
+            words = words or ["gone"]
+        texts.append(["before"] * draw.randrange(30) + words + ["after"] * draw.randrange(30))
+
+    def shingles(words):
+        return [tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))]
+
+    def contained(words, notice):
+        size, want = min(len(notice), 5), set(shingles(notice))
+        held = [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
+        run = len(shingles(notice))
+        return max((len(want & set(held[i:i + run])) for i in range(len(held))), default=0) / len(want)
+
+    want = {(i, name) for i, words in enumerate(texts) for name, notice in own.items() if contained(words, notice) >= 0.8}
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = licenses.find_notices(rows, {name: " ".join(words) for name, words in own.items()})
+    assert {(r["doc_id"], r["license"]) for r in found.collect()} == want
+    assert 60 < len(want) < len(texts)
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, docs):
     # Invented texts: shouting stands for poor quality, one made-up insult for toxicity.
     plain = [(1000 + i, r[1], 1, 0) for i, r in enumerate(documents()[:60] * 2)]
