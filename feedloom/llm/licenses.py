@@ -106,7 +106,7 @@ def find_notices(docs: DataFrame, texts: dict[str, str] | None = None) -> DataFr
         keys.update(row["keys"])
         if row["n"] < SHINGLE:
             begins.setdefault(row["n"], []).append(row["first"])
-    wanted = F.split(F.lit(",".join(map(str, sorted(keys)))), ",").cast("array<long>")
+    wanted = F.array_remove(F.split(F.lit(",".join(map(str, sorted(keys)))), ","), "").cast("array<long>")
 
     def short(words: Column) -> list[Column]:
         """Shingles of fewer than five words, at the words that short notices begin with."""
