@@ -53,3 +53,21 @@ def assert_rows_equal(got: list[tuple], want: list[tuple]) -> None:
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert _close(g, w), (g, w)
+
+
+def most_rows(df) -> int:
+    """Run ``df`` and return the most rows that a step of its plan made."""
+    df.collect()
+    most, steps = 0, [df._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(i) for i in range(step.children().size())]
+        made = step.metrics().get("numOutputRows")
+        most = max(most, made.get().value() if made.isDefined() else 0)
+    return most
