@@ -1,9 +1,7 @@
 """Album analytics: per artist, per primary genre, per label and product-code conflicts.
 
-Albums are attributed to genres through the credited artist's primary links. The placeholder
-artist credits a large share of albums, so the album-to-genre join is on a skewed artist key; the
-distinct primary genres per artist are built first (a small table per artist) and AQE splits the
-skewed partition of the album side.
+Albums are attributed to genres through the credited artist's primary links. A few artists hold a large
+share of both albums and links, so albums are summed up per artist before they are joined with genres.
 """
 
 from __future__ import annotations
@@ -45,10 +43,30 @@ WHERE al.artist_id IS NOT NULL GROUP BY al.artist_id
 """
 
 
+def _albums_per_genre(album: DataFrame, genre_artist: DataFrame, by: list[str]) -> DataFrame:
+    """Distinct albums per primary genre of their artist and ``by``.
+
+    An artist with many albums may have many genres, so albums are counted per artist before they meet
+    genres. Only albums credited to several artists, which a genre must count once, meet them one by one.
+    """
+    credits = (album.where(F.col("artist_id").isNotNull()).groupBy("album_id", *by)
+               .agg(F.min("artist_id").alias("artist_id"), F.max("artist_id").alias("other_id")))
+    genres = primary_genres(genre_artist)
+    single = (credits.where(F.col("artist_id") == F.col("other_id"))
+              .groupBy("artist_id", *by).agg(F.count("album_id").alias("albums"))
+              .join(genres, "artist_id").groupBy("genre_id", *by).agg(F.sum("albums").alias("albums")))
+    several = credits.where(F.col("artist_id") != F.col("other_id")).select(*[F.col(c).alias("_" + c) for c in ("album_id", *by)])
+    same_album = F.lit(True)
+    for c in ("album_id", *by):
+        same_album = same_album & F.col(c).eqNullSafe(F.col("_" + c))
+    shared = (album.join(several, same_album, "left_semi").join(genres, "artist_id")
+              .groupBy("genre_id", *by).agg(F.count_distinct("album_id").alias("albums")))
+    return single.unionByName(shared).groupBy("genre_id", *by).agg(F.sum("albums").alias("albums"))
+
+
 def albums_by_primary_genre(album: DataFrame, genre_artist: DataFrame, genre: DataFrame) -> DataFrame:
     """Albums per primary genre of their credited artist, with the genre's name."""
-    counts = (albums_with_primary_genre(album, genre_artist)
-              .groupBy("genre_id").agg(F.count_distinct("album_id").alias("albums")))
+    counts = _albums_per_genre(album, genre_artist, [])
     names = genre.select("genre_id", F.col("name").alias("genre_name"))
     return counts.join(names, "genre_id", "left").select("genre_id", "genre_name", "albums")
 
@@ -125,15 +143,14 @@ FROM album WHERE upc IS NOT NULL GROUP BY upc HAVING count(*) > 1
 
 
 def album_price_by_genre(album: DataFrame, genre_artist: DataFrame) -> DataFrame:
-    """Price statistics of albums per primary genre of their artist."""
-    attributed = albums_with_primary_genre(album, genre_artist).select("genre_id", "album_id", "price")
-    return (attributed.groupBy("genre_id")
-            .agg(F.count(F.lit(1)).alias("albums"),
-                 F.count("price").alias("priced"),
-                 F.count(F.when(F.col("price") == 0, 1)).alias("free"),
-                 F.min("price").alias("min_price"),
-                 F.max("price").alias("max_price"),
-                 F.avg(F.col("price").cast("double")).alias("avg_price")))
+    """Price statistics of albums per primary genre of their artist, summed up per artist first."""
+    per_artist = (album.where(F.col("artist_id").isNotNull()).groupBy("artist_id")
+                  .agg(F.count("*").alias("albums"), F.count("price").alias("priced"), F.count_if(F.col("price") == 0).alias("free"),
+                       F.min("price").alias("min_price"), F.max("price").alias("max_price"), F.sum("price").alias("total")))
+    return (per_artist.join(primary_genres(genre_artist), "artist_id").groupBy("genre_id")
+            .agg(F.sum("albums").alias("albums"), F.sum("priced").alias("priced"), F.sum("free").alias("free"),
+                 F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
+                 (F.sum("total").cast("double") / F.nullif(F.sum("priced"), F.lit(0))).alias("avg_price")))
 
 
 ALBUM_PRICE_BY_GENRE_SQL = """

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from support import most_rows, rows_of
-from feedloom.operators import graph
+from feedloom.operators import albums, graph
 
 
 def test_genre_pairs_are_not_made_for_each_artist(spark):
@@ -12,3 +14,20 @@ def test_genre_pairs_are_not_made_for_each_artist(spark):
     pairs = graph.genre_pair_cooccurrence(links)
     assert most_rows(pairs) <= 4950
     assert rows_of(pairs) == sorted([(a, b, 10) for a in range(100) for b in range(a + 1, 100)], key=repr)
+
+
+def _catalog(spark):
+    """An artist with 200 albums and 100 primary genres; album 0 is also credited to another artist."""
+    released = dt.datetime(2020, 6, 1)
+    album = spark.createDataFrame([(i, 1, released) for i in range(200)] + [(0, 2, released), (900, 2, released)],
+                                  "album_id long, artist_id long, release_date timestamp")
+    links = spark.createDataFrame([(genre, 1, 1) for genre in range(100)] + [(0, 2, 1)],
+                                  "genre_id long, artist_id long, is_primary int")
+    return album, links
+
+
+def test_albums_are_counted_before_they_meet_genres(spark):
+    album, links = _catalog(spark)
+    counts = albums.albums_by_primary_genre(album, links, spark.createDataFrame([(0, "Rock")], "genre_id long, name string"))
+    assert most_rows(counts) <= 500
+    assert {r["genre_id"]: r["albums"] for r in counts.collect()} == {0: 201} | {genre: 200 for genre in range(1, 100)}
