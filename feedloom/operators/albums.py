@@ -16,11 +16,6 @@ def primary_genres(genre_artist: DataFrame) -> DataFrame:
     return genre_artist.where(F.col("is_primary") == 1).select("artist_id", "genre_id").distinct()
 
 
-def albums_with_primary_genre(album: DataFrame, genre_artist: DataFrame) -> DataFrame:
-    """Each album with a credited artist, once per primary genre of that artist."""
-    return album.where(F.col("artist_id").isNotNull()).join(primary_genres(genre_artist), "artist_id")
-
-
 def album_counts_by_artist(album: DataFrame, artist: DataFrame) -> DataFrame:
     """Per credited artist id: albums, explicit albums and first and last release."""
     per_artist = (album.where(F.col("artist_id").isNotNull())
@@ -82,12 +77,9 @@ GROUP BY pg.genre_id
 
 def genre_release_trend(album: DataFrame, genre_artist: DataFrame) -> DataFrame:
     """Album releases per primary genre and UTC release year."""
-    return (albums_with_primary_genre(album, genre_artist)
-            .where(F.col("release_date").isNotNull())
-            .withColumn("release_year", F.year(F.to_utc_timestamp("release_date",
-                                                                   F.current_timezone())).cast("int"))
-            .groupBy("genre_id", "release_year")
-            .agg(F.count_distinct("album_id").alias("albums")))
+    year = F.year(F.to_utc_timestamp("release_date", F.current_timezone())).cast("int")
+    released = album.where(F.col("release_date").isNotNull()).withColumn("release_year", year)
+    return _albums_per_genre(released, genre_artist, ["release_year"])
 
 
 GENRE_RELEASE_TREND_SQL = """

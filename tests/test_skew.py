@@ -31,3 +31,10 @@ def test_albums_are_counted_before_they_meet_genres(spark):
     counts = albums.albums_by_primary_genre(album, links, spark.createDataFrame([(0, "Rock")], "genre_id long, name string"))
     assert most_rows(counts) <= 500
     assert {r["genre_id"]: r["albums"] for r in counts.collect()} == {0: 201} | {genre: 200 for genre in range(1, 100)}
+
+
+def test_releases_are_counted_before_they_meet_genres(spark):
+    counts = albums.genre_release_trend(*_catalog(spark))
+    assert most_rows(counts) <= 500
+    assert {(r["genre_id"], r["release_year"]): r["albums"] for r in counts.collect()} == \
+        {(0, 2020): 201} | {(genre, 2020): 200 for genre in range(1, 100)}
