@@ -49,3 +49,13 @@ def test_restarted_loader_knows_a_table_of_an_earlier_batch(spark, tmp_path):
         ledger = loader.run(loader_stream.stream_listing(spark, table))
     assert [(r["status"], r["inserted"]) for r in ledger.collect()] == [("finished", 1), ("finished", 1)]
     assert sorted(map(tuple, loader.table("item").collect())) == [(1, "a"), (2, "b")]
+
+
+def test_files_that_are_waiting_share_a_batch(spark, tmp_path):
+    # Paths and contents are made up for the test.
+    files = feeds.listing(spark, [(f"/inbox/ready/2026-01-08/d{i}/item", b"abc") for i in range(3)])
+    table, progress = f"{tmp_path}/feed_files.parquet", f"{tmp_path}/progress"
+    files.repartition(3, "path").write.parquet(table)
+    files.write.mode("append").parquet(table)
+    assert [r["files"] for r in arrivals.run_arrival_windows(spark, table, progress).collect()] == [6]
+    assert len(list((tmp_path / "progress" / "counts").glob("batch=*"))) == 1
