@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedloom import tables as fl_tables
 from feedloom.plans.loader import LEDGER_COLUMNS, LoadRun, restart_listing
-from feedloom.session import at_once, new_run_id, stashes_removed
+from feedloom.session import at_once, new_run_id, stash, stashes_removed
 from feedloom.sources.inbox import FeedInbox
 
 COMMIT = "run string, period date, table_name string, version long, files long, rows long, keys array<string>"
@@ -98,9 +98,12 @@ class TableStore:
 
     def load_by_week(self, files: DataFrame, settings: DataFrame) -> None:
         """Load ``files`` in one run per week of their modification time, the oldest week first."""
-        weeks = FeedInbox(files, settings).inventory().select(week_of(F.col("modification_time")).alias("week")).distinct().collect()
-        for week in sorted(row["week"] for row in weeks):
-            self.load(files.where(week_of(F.col("modification_time")) == F.lit(week)), settings, week)
+        with stashes_removed(self.spark):
+            # Laid out by week once, so that a run doesn't read the content of all other weeks.
+            by_week = stash(files.withColumn("week", week_of(F.col("modification_time"))), "weeks", by="week")
+            weeks = FeedInbox(by_week, settings).listed.select("week").distinct().collect()
+            for week in sorted(row["week"] for row in weeks):
+                self.load(by_week.where(F.col("week") == F.lit(week)).drop("week"), settings, week)
 
 
 LEDGER_TYPES = ["string", "long", "timestamp", "string", "string", "string", "string", "long", "long", "long", "timestamp"]

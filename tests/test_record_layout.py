@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import feeds
 from support import most_rows
+from feedloom.plans.store import TableStore
 from feedloom.sources.inbox import FeedInbox
 
 
@@ -21,3 +24,14 @@ def test_inferred_kinds_are_found_once(spark):
     files = feeds.listing(spark, [("/inbox/ready/2026-01-10/d0/small", _file(3)), ("/inbox/ready/2026-01-10/d0/large", _file(500))])
     small = FeedInbox(files, feeds.settings(spark), infer_values=True).materialize().staged_for("small")
     assert most_rows(small) <= 3 and small.count() == 3
+
+
+def test_a_weekly_run_reads_only_its_week(spark, tmp_path, monkeypatch):
+    old = feeds.listing(spark, [(f"/inbox/ready/2026-01-05/d{i}/item", _file(1)) for i in range(40)], dt.datetime(2026, 1, 5))
+    new = feeds.listing(spark, [("/inbox/ready/2026-01-14/d0/item", _file(1))], dt.datetime(2026, 1, 14))
+    read = {}
+    monkeypatch.setattr(TableStore, "load", lambda self, files, settings, week: read.update({str(week): most_rows(files)}))
+    table = f"{tmp_path}/feed_files.parquet"
+    old.unionByName(new).coalesce(1).write.parquet(table)
+    TableStore(spark, f"{tmp_path}/store", {}).load_by_week(spark.read.parquet(table), feeds.settings(spark))
+    assert read == {"2026-01-05": 40, "2026-01-12": 1}
