@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom import jobs
+from feedloom.operators import names
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +101,29 @@ def test_near_duplicates_match_brute_force(spark, data_root):
         assert got[k][1:] == v[1:] and math.isclose(got[k][0], v[0])
 
 
+def test_names_with_a_common_word_seldom_meet_unless_alike(spark):
+    """The names are made up for the test: any two share a word, and so its rare shingles."""
+    def made(n, letters="bdfgklmnprstvz"):
+        return "".join(letters[n // 14 ** i % 14] + "aeiou"[(n + i) % 5] for i in range(3))
+
+    forms = [f"{made(i)} the {made(1000 + i % 10)}" for i in range(1500)]
+    forms += ["x" + " ".join(map(made, range(90))), "y" + " ".join(map(made, range(90)))]
+    rows = spark.createDataFrame([(form,) for form in forms], "name string")
+    hashed = rows.select("name", F.transform(names.shingles(F.col("name")), lambda own: F.xxhash64(own)).alias("hashes"))
+    keys = hashed.select("name", F.inline(names._part_keys(F.col("hashes"), 0.8))).collect()
+    holders, meetings = {}, set()
+    for r in keys:
+        holders.setdefault(r["key"], []).append((r["name"], r["whole"]))
+    for group in holders.values():
+        meetings |= {(a, b) for a, whole in group if whole for b, _ in group if a != b}
+    sets = {form: {form[i:i + 3] for i in range(len(form) - 2)} for form in forms}
+    alike = {(a, b) for a in forms for b in forms if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert (forms[-2], forms[-1]) in alike
+    assert all((a, b) in meetings or (b, a) in meetings for a, b in alike)
+    assert len(meetings) < 0.5 * sum(a != b for i in range(10) for a in forms[i:1500:10] for b in forms[i:1500:10])
+    assert {(r["name_a"], r["name_b"]) for r in names.near_duplicate_artist_names(rows).collect()} == alike
+
+
 def test_placeholder_classifier_quality(spark, sf001):
     from feedloom.operators import classify
     from feedloom import tables
