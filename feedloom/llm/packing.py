@@ -13,10 +13,10 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from struct import pack as pack_integers
 
 import numpy as np
 import pandas as pd
@@ -32,8 +32,8 @@ from feedloom.session import checkpoint_dir
 # How this byte-level BPE vocabulary splits a text before merging, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-# A worker keeps the ids of up to so many words.
-REMEMBERED = 1_000_000
+# A worker keeps the ids of up to so many words; a dict of over 349,525 would take twice the room for its table.
+REMEMBERED = 349_000
 _SPACES = re.compile(r"\s\s")
 
 
@@ -45,17 +45,13 @@ class _Words(dict):
         self.encode, self.marks = encode, lru_cache(1000)(self.packed)
 
     def packed(self, text: str) -> bytes:
-        ids = self.encode(text)
-        return pack_integers(f"<{len(ids)}I", *ids)
+        return array("I", self.encode(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        # Stops and commas after a letter are a token of their own.
+        # Stops and commas after a letter are a token of their own. The word without them isn't kept unless a text has it.
         stem = word.rstrip(".,")
-        if stem and stem != word and stem[-1].isalpha():
-            ids = self[stem] + self.marks(word[len(stem):])
-        else:
-            ids = self.packed(" " + word)
-        self[word] = ids
+        known = self.get(stem) if stem != word and stem[-1:].isalpha() else None
+        ids = self[word] = known + self.marks(word[len(stem):]) if known else self.packed(" " + word)
         return ids
 
 

@@ -89,6 +89,14 @@ def test_packing(docs):
     assert len(sequences) <= 1.03 * sum(r["length"] for r in packed) / capacity + 1
 
 
+def test_encoder_remembers_only_words_of_its_texts():
+    ours = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("One harbour, two harbour. end", "a harbour harbour, harbour.,"):
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(ours._words) == {"harbour,", "two", "harbour.", "end", "harbour", "harbour.,"}
+
+
 def test_special_and_odd_texts_encode_alike():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer, ours = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.Encoder(os.path.join(folder, RANKS))
