@@ -6,6 +6,7 @@ import datetime as dt
 
 import feeds
 from support import most_rows
+from feedloom.operators.keys import with_keys
 from feedloom.plans.store import TableStore
 from feedloom.sources.inbox import FeedInbox
 
@@ -35,3 +36,10 @@ def test_a_weekly_run_reads_only_its_week(spark, tmp_path, monkeypatch):
     old.unionByName(new).coalesce(1).write.parquet(table)
     TableStore(spark, f"{tmp_path}/store", {}).load_by_week(spark.read.parquet(table), feeds.settings(spark))
     assert read == {"2026-01-05": 40, "2026-01-12": 1}
+
+
+def test_a_record_is_split_once_however_many_columns_and_keys_it_has(spark):
+    inbox = FeedInbox(feeds.listing(spark, [("/inbox/ready/2026-01-10/d0/item", _file(3))]), feeds.settings(spark)).materialize()
+    typed = with_keys(inbox.staged).select("key_canon", "key_vals", "raw_vals")
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert sorted(row["key_canon"][0] for row in typed.collect()) == ["0", "1", "2"]
