@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom import session as fl_session
 from feedloom.functions import types as T
 from feedloom.operators import keys as K
 from feedloom.sources.inbox import FeedInbox
@@ -21,7 +22,8 @@ def quarantine(inbox: FeedInbox) -> DataFrame:
     long_rows = (unc.where(F.size("fields") > F.size("columns"))
                  .select("path", "record_no", F.lit("long_row").alias("reason"), F.col("framed_text").alias("text")))
     staged = inbox.staged
-    bad_cast = inbox.typed_cast().select("path", "record_no").distinct()
+    # Bad records are written first, so that a short list is known to be short and the other records stay where they are.
+    bad_cast = fl_session.stash(inbox.typed_cast().select("path", "record_no").distinct(), "bad-casts")
     cast_rows = (staged.join(bad_cast, ["path", "record_no"], "left_semi")
                  .select("path", "record_no", F.lit("cast_violation").alias("reason"), F.col("framed_text").alias("text")))
     keyed = K.with_keys(staged).select("path", "record_no", "framed_text", "key_canon",
@@ -33,8 +35,8 @@ def quarantine(inbox: FeedInbox) -> DataFrame:
     # has all of its records sorted and buffered in one window partition.
     # A key that its type can't read has no value to compare; it is reported as a cast violation.
     non_null = keyed.where(~F.col("has_null") & ~F.exists("key_canon", lambda v: v.isNull()))
-    repeated = (non_null.groupBy("path", "key_canon").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select("path", "key_canon"))
+    repeated = fl_session.stash(non_null.groupBy("path", "key_canon").agg(F.count(F.lit(1)).alias("n"))
+                                .where(F.col("n") > 1).select("path", "key_canon"), "repeated-keys")
     dup_rows = (non_null.join(repeated, ["path", "key_canon"], "left_semi")
                 .select("path", "record_no", F.lit("duplicate_key").alias("reason"), F.col("framed_text").alias("text")))
     return long_rows.unionByName(cast_rows).unionByName(null_rows).unionByName(dup_rows)

@@ -6,6 +6,7 @@ import datetime as dt
 
 import feeds
 from support import most_rows
+from feedloom import jobs
 from feedloom.operators.keys import with_keys
 from feedloom.plans.store import TableStore
 from feedloom.sources.inbox import FeedInbox
@@ -43,3 +44,17 @@ def test_a_record_is_split_once_however_many_columns_and_keys_it_has(spark):
     typed = with_keys(inbox.staged).select("key_canon", "key_vals", "raw_vals")
     assert typed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
     assert sorted(row["key_canon"][0] for row in typed.collect()) == ["0", "1", "2"]
+
+
+def test_quarantine_frames_files_once(spark, tmp_path, monkeypatch):
+    feeds.listing(spark, [("/inbox/ready/2026-01-10/d0/item", _file(3))]).write.parquet(f"{tmp_path}/feed_files.parquet")
+    feeds.settings(spark).write.parquet(f"{tmp_path}/inbox_settings.parquet")
+    plans, quarantine = [], jobs.feeds.quarantine
+
+    def watched(inbox):
+        plans.append(inbox.records._jdf.queryExecution().optimizedPlan().toString())
+        return quarantine(inbox)
+
+    monkeypatch.setattr(jobs.feeds, "quarantine", watched)
+    assert jobs.feed_quarantine(spark, str(tmp_path)).count() == 0
+    assert "content" not in plans[0]
