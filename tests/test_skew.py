@@ -6,6 +6,7 @@ import datetime as dt
 
 from support import most_rows, rows_of
 from feedloom.operators import albums, graph
+from feedloom.operators.components import connected_components
 
 
 def test_genre_pairs_are_not_made_for_each_artist(spark):
@@ -38,3 +39,12 @@ def test_releases_are_counted_before_they_meet_genres(spark):
     assert most_rows(counts) <= 500
     assert {(r["genre_id"], r["release_year"]): r["albums"] for r in counts.collect()} == \
         {(0, 2020): 201} | {(genre, 2020): 200 for genre in range(1, 100)}
+
+
+def test_components_are_searched_among_genres_only(spark, monkeypatch):
+    links = spark.createDataFrame([(g, a) for a in range(100) for g in (1, 2)] + [(7, 500)], "genre_id long, artist_id long")
+    given = []
+    monkeypatch.setattr(graph, "connected_components", lambda pairs: given.append(pairs.count()) or connected_components(pairs))
+    found = {(row["node_type"], row["node_id"]): row["component_id"] for row in graph.artist_genre_components(links).collect()}
+    assert given == [3]
+    assert found == {("genre", 1): 1, ("genre", 2): 1, ("genre", 7): 7, ("artist", 500): 7} | {("artist", a): 1 for a in range(100)}
