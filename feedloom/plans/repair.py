@@ -23,8 +23,8 @@ def corrected_feeds(run: LoadRun, folder: str) -> DataFrame:
     a feed that keeps none is not written.
     """
     failed = run.outcomes.where(F.col("reason").isin(REPAIRABLE)).select("path", "reason")
-    staged = stash(K.with_keys(run.inbox.staged.join(failed, "path")).select(
-        "path", "table_name", "reason", "record_no", "framed_text", "key_canon", F.exists("key_vals", lambda v: v.isNull()).alias("no_key"),
+    staged = stash(run.inbox.staged.join(failed, "path").select(
+        "path", "table_name", "reason", "record_no", "framed_text", "key_canon", "no_key",
         F.zip_with("vals", "parsed_types", K.canonical_text).alias("typed")), "failed-records")
     bad = run.inbox.typed_cast().select("path", "record_no").distinct()
     sound = staged.where("NOT no_key").join(bad, ["path", "record_no"], "left_anti")

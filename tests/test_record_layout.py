@@ -8,6 +8,7 @@ import feeds
 from support import most_rows
 from feedloom import jobs
 from feedloom.operators.keys import with_keys
+from feedloom.plans.loader import LoadRun
 from feedloom.plans.store import TableStore
 from feedloom.sources.inbox import FeedInbox
 
@@ -58,3 +59,11 @@ def test_quarantine_frames_files_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs.feeds, "quarantine", watched)
     assert jobs.feed_quarantine(spark, str(tmp_path)).count() == 0
     assert "content" not in plans[0]
+
+
+def test_loader_splits_records_once(spark):
+    inbox = FeedInbox(feeds.listing(spark, [("/inbox/ready/2026-01-10/d0/item", _file(3))]), feeds.settings(spark))
+    run = LoadRun(inbox, {})
+    plan = run.inbox.staged.select("vals", "key_canon")._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan
+    assert run.inbox.staged.count() == 3
