@@ -100,21 +100,36 @@ WHERE parent_id IS NOT NULL AND parent_id NOT IN (SELECT genre_id FROM genre)
 """
 
 
+# Rows that one task compares to find repeated ones. Up to MOST_PARTS parts are dealt out without sorting or holding rows.
+ROWS_PER_PART, MOST_PARTS = 250_000, 200
+
+
+def distinct_in_parts(rows: DataFrame, count: int, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """The distinct ones of about ``count`` rows, none of them compared before they are dealt out into parts.
+
+    A plain ``distinct`` compares rows in the tasks that read them first. That takes memory for all rows of a task, for little gain
+    where few rows repeat.
+    """
+    return rows.repartition(min(1 + count // rows_per_part, MOST_PARTS), *rows.columns).distinct()
+
+
 def genre_subtree_artist_counts(genre: DataFrame, genre_artist: DataFrame, max_depth: int = 100) -> DataFrame:
     """Per genre: descendants, distinct artists linked directly, and distinct artists in its subtree.
 
     Every (start, ancestor) pair of the chains says that ``start`` lies in ``ancestor``'s subtree,
-    so distinct links are joined to their chain rows and counted per ancestor. The distinct count
-    shuffles on (ancestor, artist_id) first, so the root's huge subtree is spread over tasks.
+    so distinct links are joined to their chain rows and counted per ancestor. Rows are dealt out by
+    (ancestor, artist_id), so the root's huge subtree is spread over tasks.
     """
+    n_links = genre_artist.count()
     chains = genre_chains(genre, max_depth).select(F.col("genre_id").alias("start_id"), "node_id")
-    links = genre_artist.select("genre_id", "artist_id").distinct()
+    links = distinct_in_parts(genre_artist.select("genre_id", "artist_id"), n_links)
     descendants = chains.groupBy(F.col("node_id").alias("genre_id")).agg(
         (F.count(F.lit(1)) - 1).alias("descendants"))
     direct = links.groupBy("genre_id").agg(F.count(F.lit(1)).alias("direct_artists"))
-    subtree = (links.join(chains, links.genre_id == chains.start_id)
-               .groupBy(F.col("node_id").alias("genre_id"))
-               .agg(F.count_distinct("artist_id").alias("subtree_artists")))
+    # A link counts for its genre and, in most catalogs, for two or three genres above it.
+    within = links.join(chains, links.genre_id == chains.start_id).select(F.col("node_id").alias("genre_id"), "artist_id")
+    subtree = (distinct_in_parts(within, 4 * n_links).where("artist_id IS NOT NULL")
+               .groupBy("genre_id").agg(F.count("*").alias("subtree_artists")))
     return (genre.select("genre_id")
             .join(descendants, "genre_id", "left")
             .join(direct, "genre_id", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.operators import graph, hierarchy
 
@@ -45,3 +46,11 @@ def test_long_chain_of_links_is_one_component(spark):
     found = graph.artist_genre_components(links)
     assert found.select("component_id").distinct().collect() == [(7,)]
     assert found.count() == 2500 + 2501
+
+
+def test_distinct_rows_are_compared_in_small_parts(spark):
+    rows = spark.range(1000).selectExpr("id % 500 AS a", "id % 5 AS b")
+    found = hierarchy.distinct_in_parts(rows, 1000, 100)
+    assert found.count() == 500
+    sizes = [row["n"] for row in found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) > 5 and max(sizes) < 200
