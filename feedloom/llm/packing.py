@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.llm.ranks import numbered
-from feedloom.session import checkpoint_dir
+from feedloom.session import checkpoint_dir, small_text_batches
 
 # How this byte-level BPE vocabulary splits a text before merging, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-# A worker keeps the ids of up to so many words; a dict of over 349,525 would take twice the room for its table.
-REMEMBERED = 349_000
+# A worker keeps the ids of up to so many words; a dict of over 174,762 would take twice the room for its table.
+REMEMBERED = 174_000
 _SPACES = re.compile(r"\s\s")
 
 
@@ -205,7 +205,8 @@ def pack(cut: DataFrame, capacity: int = 2048) -> DataFrame:
     counted and then placed. An empty table stays empty.
     """
     checkpoint_dir(cut.sparkSession)
-    cut = cut.drop("sequence_id", "offset").checkpoint()
+    with small_text_batches(cut.sparkSession):
+        cut = cut.drop("sequence_id", "offset").checkpoint()
     counts = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
     if any(not 1 <= length <= capacity for length in counts):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")

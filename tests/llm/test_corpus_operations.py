@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from corpus import SCHEMA, documents
@@ -287,3 +288,13 @@ def test_empty_tables(spark):
                mixing.mix(none, word_count(F.col("text"))), rules.judge(none), sketches.with_next(none, ["text"]),
                licenses.find_notices(none), language_model.score_texts(none.withColumn("own", F.lit(True)), "own")]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_packing_hands_texts_to_workers_in_small_batches(spark):
+    def sized(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"length": [1] * len(batch), "bytes": [batch.nbytes] * len(batch)})
+
+    texts = spark.range(4000, numPartitions=1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+    packed = packing.pack(texts.mapInArrow(sized, "length long, bytes long"))
+    assert packed.agg(F.max("bytes")).first()[0] < 8_000_000
